@@ -24,7 +24,7 @@ def landing_date(path: Column | str) -> Column:
     y = F.regexp_extract(p, _DAY_FOLDERS, 1)
     m = F.regexp_extract(p, _DAY_FOLDERS, 2)
     d = F.regexp_extract(p, _DAY_FOLDERS, 3)
-    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-M-d")))
+    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d"))
 
 
 def table_from_path(path: Column | str, zone: str) -> Column:

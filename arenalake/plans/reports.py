@@ -8,9 +8,12 @@ the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arenalake.operators import flow, metrics
-from arenalake.sources import read_table
+from arenalake import contracts
+from arenalake.functions import landing_date
+from arenalake.operators import flow, metrics, staging
+from arenalake.sources import read_landed_table, read_table
 
 
 def game_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,3 +31,51 @@ def message_flow_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "buffer_meta"),
         read_table(spark, tables_dir, "etl_meta"),
     )
+
+
+def _staged(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return staging.stage_rows(read_table(spark, tables_dir, table), table)
+
+
+def stage_buffer_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged broker records: one row per distinct payload with its copy count."""
+    return _staged(spark, tables_dir, "buffer_meta")
+
+
+def stage_etl_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged loader runs: one row per distinct payload with its copy count."""
+    return _staged(spark, tables_dir, "etl_meta")
+
+
+def stage_log_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged log lines: one row per distinct payload with its copy count."""
+    return _staged(spark, tables_dir, "log_meta")
+
+
+def stage_game_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged turns: one row per distinct payload with its copy count."""
+    return _staged(spark, tables_dir, "lib_server_game")
+
+
+def stage_lobby_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lobby joins: one row per distinct payload with its copy count."""
+    return _staged(spark, tables_dir, "lib_server_lobby")
+
+
+def scan_day_range_report(
+    spark: SparkSession, tables_dir: str, start=None, end=None, table: str = "log_meta",
+) -> DataFrame:
+    """Landed rows of one table for an inclusive range of landing dates, with
+    the landing date attached; by default the whole landed range."""
+    landed = read_table(spark, tables_dir, table)
+    if start is None or end is None:
+        bounds = landed.select(landing_date(contracts.PATH_COLUMN).alias("d")).agg(
+            F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+        start = start or bounds.lo
+        end = end or bounds.hi
+    if start is None:
+        return read_landed_table(spark, tables_dir, table).where(F.lit(False)).select(
+            *contracts.TABLES[table].fieldNames(), F.lit(None).cast("date").alias("landing_date"))
+    rows = read_landed_table(spark, tables_dir, table, start, end)
+    return rows.select(*contracts.TABLES[table].fieldNames(),
+                       landing_date(contracts.PATH_COLUMN).alias("landing_date"))
