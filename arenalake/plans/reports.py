@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalake import contracts
 from arenalake.functions import landing_date
-from arenalake.operators import flow, metrics, staging
+from arenalake.operators import flow, metrics, offsets, staging
 from arenalake.sources import read_landed_table, read_table
 
 
@@ -79,3 +79,85 @@ def scan_day_range_report(
     rows = read_landed_table(spark, tables_dir, table, start, end)
     return rows.select(*contracts.TABLES[table].fieldNames(),
                        landing_date(contracts.PATH_COLUMN).alias("landing_date"))
+
+
+def _snapshot_pair(checkpoints: DataFrame):
+    """The latest snapshot time and the one before it: the default window for
+    asking whether the consumer moved."""
+    times = checkpoints.select("taken_at").distinct().orderBy(F.col("taken_at").desc()).limit(2).collect()
+    after = times[0].taken_at if times else None
+    before = times[1].taken_at if len(times) > 1 else after
+    return before, after
+
+
+def partitions_without_checkpoint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker topic partitions that have no stored consumer offset."""
+    return offsets.partitions_without_checkpoint(
+        read_table(spark, tables_dir, "buffer_meta"), read_table(spark, tables_dir, "checkpoints"))
+
+
+def offset_target_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, the offset the backlog must reach before ingesting."""
+    return offsets.offset_target(read_table(spark, tables_dir, "checkpoints"), threshold=1000, mark="min")
+
+
+def backlog_ready_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, whether every broker partition reached the offset target."""
+    return offsets.backlog_ready(
+        read_table(spark, tables_dir, "buffer_meta"), read_table(spark, tables_dir, "checkpoints"),
+        threshold=1000, mark="min", mode="all")
+
+
+def offset_progress_report(spark: SparkSession, tables_dir: str, before=None, after=None) -> DataFrame:
+    """Per topic, whether any stored offset changed between two times; by
+    default the two latest snapshot times."""
+    ck = read_table(spark, tables_dir, "checkpoints")
+    if before is None or after is None:
+        before, after = _snapshot_pair(ck)
+    return offsets.offset_progress(ck, before, after)
+
+
+def ingest_readiness_report(
+    spark: SparkSession, tables_dir: str, before=None, after=None, log_path: str | None = None,
+) -> DataFrame:
+    """The whole ingest trigger check per topic. With ``log_path`` the decision
+    is appended there with the time it was taken."""
+    ck = read_table(spark, tables_dir, "checkpoints")
+    if before is None or after is None:
+        before, after = _snapshot_pair(ck)
+    out = offsets.ingest_readiness(read_table(spark, tables_dir, "buffer_meta"), ck, before, after)
+    if log_path:
+        out.withColumn("decided_at", F.localtimestamp()).write.mode("append").parquet(log_path)
+    return out
+
+
+def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unprocessed broker records per topic partition and snapshot."""
+    return offsets.consumer_lag(
+        read_table(spark, tables_dir, "buffer_meta"), read_table(spark, tables_dir, "checkpoints"))
+
+
+def offset_gaps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing broker offsets per topic partition."""
+    return offsets.offset_gaps(read_table(spark, tables_dir, "buffer_meta"))
+
+
+def retry_messages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the producer sent more than once."""
+    return offsets.retry_messages(read_table(spark, tables_dir, "buffer_meta"))
+
+
+def lost_messages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged messages that never reached the broker, per day and logger."""
+    return offsets.lost_messages(read_table(spark, tables_dir, "log_meta"), read_table(spark, tables_dir, "buffer_meta"))
+
+
+def orphan_queue_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker records whose message the application never logged."""
+    return offsets.orphan_queue_records(
+        read_table(spark, tables_dir, "log_meta"), read_table(spark, tables_dir, "buffer_meta"))
+
+
+def topic_throughput_minute_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker records and bytes per topic and minute."""
+    return offsets.topic_throughput_minute(read_table(spark, tables_dir, "buffer_meta"))
