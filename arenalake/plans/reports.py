@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalake import contracts
 from arenalake.functions import landing_date
-from arenalake.operators import flow, metrics, offsets, staging
+from arenalake.operators import flow, metrics, offsets, quality, staging
 from arenalake.sources import read_landed_table, read_table
 
 
@@ -161,3 +161,63 @@ def orphan_queue_records_report(spark: SparkSession, tables_dir: str) -> DataFra
 def topic_throughput_minute_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker records and bytes per topic and minute."""
     return offsets.topic_throughput_minute(read_table(spark, tables_dir, "buffer_meta"))
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_files").select("path", "body")
+
+
+def validate_buffer_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract violation in the raw buffer_meta files."""
+    return quality.validate_table(_raw(spark, tables_dir), "buffer_meta")
+
+
+def validate_etl_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract violation in the raw etl_meta files."""
+    return quality.validate_table(_raw(spark, tables_dir), "etl_meta")
+
+
+def validate_log_meta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract violation in the raw log_meta files."""
+    return quality.validate_table(_raw(spark, tables_dir), "log_meta")
+
+
+def validate_game_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract violation in the raw lib_server_game files."""
+    return quality.validate_table(_raw(spark, tables_dir), "lib_server_game")
+
+
+def validate_lobby_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract violation in the raw lib_server_lobby files."""
+    return quality.validate_table(_raw(spark, tables_dir), "lib_server_lobby")
+
+
+def validate_raw_zone_report(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """All five tables' violations plus days with no file, as one list; with
+    ``out_path`` the list is also written there as a table for review."""
+    out = quality.validate_zone(_raw(spark, tables_dir))
+    if out_path:
+        out.write.mode("overwrite").parquet(out_path)
+        return spark.read.parquet(out_path)
+    return out
+
+
+def scan_raw_json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lobby files as typed rows, one per object element."""
+    return quality.typed_rows(_raw(spark, tables_dir), "lib_server_lobby")
+
+
+def check_file_shape_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files that are not one JSON array."""
+    return quality.file_shape_problems(_raw(spark, tables_dir))
+
+
+def parse_timestamps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every timestamp text in the raw lobby and turn files, parsed or flagged."""
+    return quality.timestamp_texts(_raw(spark, tables_dir), ["lib_server_game", "lib_server_lobby"])
+
+
+def check_day_coverage_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Days between start and end (by default the raw zone's first and last
+    day) on which a table landed no raw file."""
+    return quality.missing_days(_raw(spark, tables_dir), start, end)
