@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalake import contracts
 from arenalake.functions import landing_date
-from arenalake.operators import flow, metrics, offsets, quality, staging
+from arenalake.operators import delivery, flow, games, lake_reports, logs, metrics, offsets, quality, staging
 from arenalake.sources import read_landed_table, read_table
 
 
@@ -221,3 +221,167 @@ def check_day_coverage_report(spark: SparkSession, tables_dir: str, start=None,
     """Days between start and end (by default the raw zone's first and last
     day) on which a table landed no raw file."""
     return quality.missing_days(_raw(spark, tables_dir), start, end)
+
+
+def _lobby_turns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "lib_server_lobby"), read_table(spark, tables_dir, "lib_server_game")
+
+
+def _landed(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> dict[str, DataFrame]:
+    return {t: read_table(spark, tables_dir, t) for t in (tables or list(contracts.TABLES))}
+
+
+def game_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per game: players, turns, timing, damage, winners and eliminated."""
+    return games.game_summary(*_lobby_turns(spark, tables_dir))
+
+
+def player_daily_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and game-start date: games, turns, damage, wins and losses."""
+    return games.player_daily_activity(game_metrics_report(spark, tables_dir))
+
+
+def daily_active_players_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct active and new players per day."""
+    return games.daily_active_players(*_lobby_turns(spark, tables_dir))
+
+
+def hero_win_rates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, wins, losses and win rate per superhero."""
+    return games.hero_win_rates(game_metrics_report(spark, tables_dir))
+
+
+def hero_matchups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damage dealt between each pair of superheroes."""
+    return games.hero_matchups(*_lobby_turns(spark, tables_dir))
+
+
+def monthly_leaderboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 100 players per month by wins."""
+    return games.monthly_leaderboard(player_daily_activity_report(spark, tables_dir), top=100)
+
+
+def eliminations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn that took its target from positive health to zero or below."""
+    return games.eliminations(read_table(spark, tables_dir, "lib_server_game"))
+
+
+def turn_cadence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between consecutive turns per game."""
+    return games.turn_cadence(read_table(spark, tables_dir, "lib_server_game"))
+
+
+def player_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player sessions separated by 30 idle minutes."""
+    return games.player_sessions(*_lobby_turns(spark, tables_dir))
+
+
+def abandoned_lobbies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games joined in the lobby where no turn was ever played."""
+    return games.abandoned_lobbies(*_lobby_turns(spark, tables_dir))
+
+
+def games_without_lobby_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games with turns but no lobby row."""
+    return games.games_without_lobby(*_lobby_turns(spark, tables_dir))
+
+
+def health_anomalies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turns whose health figures do not add up."""
+    return games.health_anomalies(read_table(spark, tables_dir, "lib_server_game"))
+
+
+def action_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mix of normalized turn actions."""
+    return games.action_mix(read_table(spark, tables_dir, "lib_server_game"))
+
+
+def rejoin_players_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players who joined one game more than once."""
+    return games.rejoin_players(read_table(spark, tables_dir, "lib_server_lobby"))
+
+
+def player_lifetime_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player over all data: seen, games, wins, favourite hero, play time."""
+    return games.player_lifetime_stats(read_table(spark, tables_dir, "lib_server_lobby"),
+                                       game_metrics_report(spark, tables_dir))
+
+
+def retention_cohorts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention of players by first-active week."""
+    return games.retention_cohorts(*_lobby_turns(spark, tables_dir))
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landed after their event day, per table, event date and days late."""
+    return lake_reports.late_arrivals(_landed(spark, tables_dir, lake_reports.EVENT_TABLES))
+
+
+def duplicate_report_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplication per table and landing date."""
+    return lake_reports.duplicate_report(_landed(spark, tables_dir))
+
+
+def etl_run_anomalies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loader runs with missing, unfinished, conflicting or backwards metadata."""
+    return lake_reports.etl_run_anomalies(_landed(spark, tables_dir))
+
+
+def loader_run_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loader run: rows landed per table, files, landing dates and timing."""
+    return lake_reports.loader_run_summary(_landed(spark, tables_dir))
+
+
+def rerun_dates_report_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Landing dates beyond the look-back holding copies of a staged window's
+    turns; by default the window is the first half of the landed range."""
+    landed = read_table(spark, tables_dir, "lib_server_game")
+    if start is None or end is None:
+        b = landed.select(landing_date(contracts.PATH_COLUMN).alias("d")).agg(
+            F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+        start = b.lo
+        end = b.lo + (b.hi - b.lo) / 2
+    return lake_reports.rerun_dates_report(landed, "lib_server_game", start, end, lookback_days=1)
+
+
+def log_level_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines per day, logger and normalized level, with the error share."""
+    return logs.log_level_daily(read_table(spark, tables_dir, "log_meta"))
+
+
+def error_hotspots_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 code locations most named by error stack traces per week."""
+    return logs.error_hotspots(read_table(spark, tables_dir, "log_meta"), top=20)
+
+
+def delivery_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: log, broker and load-end times and the delays between them."""
+    return delivery.delivery_latency(read_table(spark, tables_dir, "log_meta"),
+                                     read_table(spark, tables_dir, "buffer_meta"),
+                                     read_table(spark, tables_dir, "etl_meta"))
+
+
+def delivery_latency_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily exact queue-delay percentiles and throughput."""
+    return delivery.delivery_latency_daily(delivery_latency_report(spark, tables_dir))
+
+
+def approx_latency_quantiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily approximate queue-delay percentiles."""
+    return delivery.approx_latency_quantiles(delivery_latency_report(spark, tables_dir))
+
+
+def approx_daily_active_players_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active players per day."""
+    return games.approx_daily_active_players(*_lobby_turns(spark, tables_dir), rsd=0.01)
+
+
+def approx_heavy_games_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker keys with at least 1% of keyed rows, and their main partition."""
+    return games.heavy_keys(read_table(spark, tables_dir, "buffer_meta"), share=0.01)
+
+
+def sample_games_by_day_report(spark: SparkSession, tables_dir: str, seed: int = 42,
+                               fraction: float = 0.01) -> DataFrame:
+    """A reproducible stratified sample of games per start date."""
+    return games.sample_games_by_day(game_summary_report(spark, tables_dir), seed=seed, fraction=fraction)
