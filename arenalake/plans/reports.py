@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalake import contracts
 from arenalake.functions import landing_date
-from arenalake.operators import delivery, flow, games, lake_reports, logs, metrics, offsets, quality, staging
+from arenalake.operators import delivery, flow, games, graph, lake_reports, logs, metrics, offsets, quality, staging
 from arenalake.sources import read_landed_table, read_table
 
 
@@ -385,3 +385,26 @@ def sample_games_by_day_report(spark: SparkSession, tables_dir: str, seed: int =
                                fraction: float = 0.01) -> DataFrame:
     """A reproducible stratified sample of games per start date."""
     return games.sample_games_by_day(game_summary_report(spark, tables_dir), seed=seed, fraction=fraction)
+
+
+def game_metrics_window_report(spark: SparkSession, tables_dir: str, start=None, end=None,
+                               margin_days: int = 1) -> DataFrame:
+    """Game metrics of the games starting in [start, end] with full totals; by
+    default the window is the first half of the lobby's landed range."""
+    lobby, turns = _lobby_turns(spark, tables_dir)
+    if start is None or end is None:
+        b = lobby.select(landing_date(contracts.PATH_COLUMN).alias("d")).agg(
+            F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+        start, end = b.lo, b.lo + (b.hi - b.lo) / 2
+    rows, _ = metrics.game_metrics_window(lobby, turns, start, end, margin_days)
+    return rows
+
+
+def coplay_components_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of players linked by playing in the same game."""
+    return graph.coplay_components(read_table(spark, tables_dir, "lib_server_lobby"))
+
+
+def attack_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of players over the attacker-to-target graph."""
+    return graph.attack_rank(read_table(spark, tables_dir, "lib_server_game"))
