@@ -42,42 +42,53 @@ def coplay_components(lobby: DataFrame, max_rounds: int = 200, checkpoint_every:
 
 
 def attack_rank(
-    turns: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_rounds: int = 500,
-    checkpoint_every: int = 10,
+    turns: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 1000,
+    steps_per_round: int = 10,
 ) -> DataFrame:
     """PageRank over the attacker-to-target graph of staged turns (edge weight
-    = turns), with the rank of nodes without out-edges spread evenly; iterated
-    until no rank moves by more than ``tolerance``. Ranks sum to 1."""
+    = turns), with the rank of nodes without out-edges spread evenly. Ranks
+    sum to 1.
+
+    With uniform teleport and uniform spreading of dangling rank, the ranks
+    are proportional to the solution of q = damping * P q + 1/N, which needs
+    no global sum per step. ``steps_per_round`` steps are chained in one plan
+    and materialized by a reliable checkpoint; iteration stops once a round
+    moves no normalized rank by more than ``tolerance``.
+    """
     t = distinct_payload(turns, "lib_server_game").where(
         F.col("user_token").isNotNull() & F.col("enemy_token").isNotNull()
         & (F.col("user_token") != F.col("enemy_token")))
     edges = t.groupBy(F.col("user_token").alias("src"), F.col("enemy_token").alias("dst")).agg(
         F.count(F.lit(1)).alias("w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).cache()
-    nodes = edges.select(F.col("src").alias("user_token")).union(edges.select(F.col("dst").alias("user_token"))) \
-        .distinct().join(out_w.select(F.col("src").alias("user_token"), F.lit(False).alias("dangling")),
-                         "user_token", "left").select("user_token", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    nodes = nodes.checkpoint(eager=True)
+    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    links = links.checkpoint(eager=True)
+    nodes = edges.select(F.col("src").alias("user_token")).union(
+        edges.select(F.col("dst").alias("user_token"))).distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("user_token", F.lit(0.0).alias("rank"))
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).cache()
-    dangling = rank.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_rounds):
-        flow = links.join(rank.select(F.col("user_token").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("user_token")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = nodes.join(flow, "user_token", "left").select(
-            "user_token", "dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-        nxt = nxt.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        stats = nxt.join(rank.select("user_token", F.col("rank").alias("old")), "user_token").agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
-        rank.unpersist()
-        rank = nxt
-        dangling = stats.dangling or 0.0
-        if stats.delta <= tolerance:
+
+    def step(q: DataFrame) -> DataFrame:
+        inflow = links.join(q.select(F.col("user_token").alias("src"), "q"), "src").groupBy(
+            F.col("dst").alias("user_token")).agg(F.sum(F.col("q") * F.col("p")).alias("inflow"))
+        return nodes.join(inflow, "user_token", "left").select(
+            "user_token", (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("q"))
+
+    def normalized(q: DataFrame) -> DataFrame:
+        total = q.agg(F.sum("q")).first()[0]
+        return q.select("user_token", (F.col("q") / F.lit(total)).alias("rank"))
+
+    q = nodes.withColumn("q", F.lit(1.0 / n))
+    prev = normalized(q).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        for _ in range(steps_per_round):
+            q = step(q)
+        q = q.checkpoint(eager=True)
+        cur = normalized(q).checkpoint(eager=True)
+        delta = cur.join(prev.withColumnRenamed("rank", "old"), "user_token").agg(
+            F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        prev = cur
+        if delta is not None and delta <= tolerance:
             break
-    return rank.select("user_token", F.col("rank").cast("double").alias("rank"))
+    return prev.select("user_token", F.col("rank").cast("double").alias("rank"))
