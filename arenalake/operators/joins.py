@@ -22,3 +22,13 @@ def left_join_keyed(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
         *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
     )
     return joined.unionByName(bypass)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows over the cluster when they sit in fewer partitions than
+    there are task slots, so per-row heavy work (parsing whole files) runs in
+    parallel. Input that is already split wider is left alone."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
