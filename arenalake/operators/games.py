@@ -357,3 +357,35 @@ def sample_games_by_day(summary: DataFrame, seed: int = 42, fraction: float = 0.
     ).withColumn("r", F.row_number().over(day.orderBy("h", "game_token")))
     return ranked.where(F.col("r") <= F.col("k")).select(
         "date", "game_token", "players", "turns", "duration_seconds")
+
+
+def game_concurrency(summary: DataFrame) -> DataFrame:
+    """Per hour with live games: games overlapping the hour and the peak
+    number of games live at one instant within it (a game is live on
+    [start_time, end_time]).
+
+    Each game is listed under every hour it covers; the peak comes from a
+    sweep over the starts and ends inside each hour, on top of the games
+    already live when the hour begins. A long-lived game costs one row per
+    hour, never a hot group.
+    """
+    g = summary.where(
+        F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+        & (F.col("end_time") >= F.col("start_time"))).select("start_time", "end_time")
+    cover = g.select("start_time", "end_time", F.explode(F.sequence(
+        F.date_trunc("hour", "start_time"), F.date_trunc("hour", "end_time"),
+        F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    per_hour = cover.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("start_time") <= F.col("hour")).alias("base"))
+    next_hour = F.col("hour") + F.expr("INTERVAL 1 HOUR")
+    starts = cover.where(F.col("start_time") > F.col("hour")).select(
+        "hour", F.col("start_time").alias("t"), F.lit(1).alias("delta"), F.lit(0).alias("kind"))
+    ends = cover.where(F.col("end_time") < next_hour).select(
+        "hour", F.col("end_time").alias("t"), F.lit(-1).alias("delta"), F.lit(1).alias("kind"))
+    sweep = Window.partitionBy("hour").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = starts.unionByName(ends).withColumn("run", F.sum("delta").over(sweep)).where(
+        F.col("kind") == 0).groupBy("hour").agg(F.max("run").alias("rise"))
+    return per_hour.join(peaks, "hour", "left").select(
+        "hour", "games",
+        F.greatest(F.col("base"), F.col("base") + F.coalesce("rise", F.lit(0))).cast("bigint").alias("peak"))

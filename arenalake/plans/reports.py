@@ -408,3 +408,8 @@ def coplay_components_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attack_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of players over the attacker-to-target graph."""
     return graph.attack_rank(read_table(spark, tables_dir, "lib_server_game"))
+
+
+def game_concurrency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games running per hour and the peak running at once."""
+    return games.game_concurrency(game_summary_report(spark, tables_dir))
