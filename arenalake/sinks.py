@@ -77,3 +77,38 @@ def publish_catalog_table(
     spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.dropTempView(view)
     return spark.table(name)
+
+
+def replace_matching(
+    spark: SparkSession, path: str, schema, fresh: DataFrame,
+    matches: list[tuple[DataFrame, list[str]]], fmt: str = "parquet",
+    partition_columns: list[str] | None = None,
+) -> list[tuple]:
+    """Replace, in a date-partitioned table, every row that matches any of the
+    given key frames (``(keys, columns)``, equality on those columns) with the
+    rows of ``fresh``; all other rows stay as they are.
+
+    Only the partitions that hold a replaced row or a fresh row are rewritten.
+    Their new content is saved by a reliable checkpoint first, so the write
+    never reads the files it replaces. Returns the rewritten partitions.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from arenalake.sources import read_optional
+
+    parts = partition_columns or PARTITION_COLUMNS
+    old = read_optional(spark, path, schema, fmt)
+    stale = reduce(lambda a, b: a.unionByName(b),
+                   [old.join(keys.select(*on).distinct(), on, "left_semi") for keys, on in matches])
+    touched = stale.select(*parts).union(fresh.select(*parts)).distinct().collect()
+    if not touched:
+        return []
+    marks = spark.createDataFrame([tuple(r) for r in touched], fresh.select(*parts).schema)
+    kept = old.join(F.broadcast(marks), [old[p].eqNullSafe(marks[p]) for p in parts], "left_semi")
+    for keys, on in matches:
+        kept = kept.join(keys.select(*on).distinct(), on, "left_anti")
+    rows = kept.select(*fresh.columns).unionByName(fresh).checkpoint(eager=True)
+    write_partitioned(rows, path, fmt, partition_columns=parts)
+    return [tuple(r) for r in touched]
