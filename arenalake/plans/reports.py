@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalake import contracts
 from arenalake.functions import landing_date
-from arenalake.operators import delivery, flow, games, graph, lake_reports, logs, metrics, offsets, quality, staging
+from arenalake.operators import delivery, flow, games, graph, lake_reports, logs, metrics, models, offsets, quality, staging
 from arenalake.sources import read_landed_table, read_table
 
 
@@ -413,3 +413,24 @@ def attack_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_concurrency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games running per hour and the peak running at once."""
     return games.game_concurrency(game_summary_report(spark, tables_dir))
+
+
+def win_probability_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game row scored with the player's learned chance to win."""
+    rows, _ = models.win_probability(*_lobby_turns(spark, tables_dir))
+    return rows
+
+
+def churn_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player scored with the learned chance of not returning within 14 days."""
+    rows, _ = models.churn(*_lobby_turns(spark, tables_dir), horizon_days=14)
+    return rows
+
+
+def loader_delay_anomalies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loader runs and hours whose delivery delays stray from their usual level."""
+    latency = delivery_latency_report(spark, tables_dir).join(
+        read_table(spark, tables_dir, "log_meta").where(F.col("msg_id").isNotNull()).groupBy("msg_id").agg(
+            F.min(F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("etl_id"))).alias("s")).select(
+            "msg_id", F.col("s.etl_id").alias("etl_id")), "msg_id")
+    return models.delay_anomalies(latency, read_table(spark, tables_dir, "etl_meta"))
