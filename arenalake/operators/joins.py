@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 
 def left_join_keyed(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left outer equi-join on same-named ``keys`` where null keys never match.
+    """Left outer equi-join on same-named string ``keys`` where null keys never
+    match.
 
     Rows with a null key cannot match, yet a plain shuffle join sends all of
-    them to one task (they share one hash). They are routed around the join
-    instead and get nulls for the right side's columns.
+    them to one task (they share one hash). Each null key is therefore salted
+    with a hash of its row, which spreads those rows over all tasks; the join
+    also requires the original key to be non-null, so a salt can never match.
+    The salt is deterministic, so a retried task shuffles rows the same way.
     """
-    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    joined = left.where(has_key).join(right, keys, "left")
-    extra = [f for f in right.schema.fields if f.name not in keys]
-    bypass = left.where(~has_key).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return joined.unionByName(bypass)
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    spread_left = left.select("*", *[F.coalesce(F.col(k), salt).alias(f"__join_{k}") for k in keys])
+    cond = reduce(lambda a, b: a & b, [
+        (spread_left[f"__join_{k}"] == right[k]) & spread_left[k].isNotNull() for k in keys])
+    joined = spread_left.join(right, cond, "left")
+    extra = [c for c in right.columns if c not in keys]
+    return joined.select(*[spread_left[c] for c in left.columns], *[right[c] for c in extra])
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
