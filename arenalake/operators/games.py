@@ -193,35 +193,36 @@ def player_sessions(lobby: DataFrame, turns: DataFrame, idle_seconds: int = IDLE
     """Each player's activity cut into sessions wherever the gap to the
     previous event exceeds ``idle_seconds``: start, end, events and games.
 
-    Session starts come from the bucketed gap search above; each event then
-    takes the latest session start at or before it through a running maximum
-    inside its (player, hour) bucket, seeded from the bucket's previous start.
+    Events are ordered inside (player, hour) buckets, and each bucket's first
+    event looks back to the last event of the player's previous bucket, so a
+    very active player is spread over their hours instead of one task. That
+    table of distinct event times is materialized once; session starts are
+    then carried forward by running maxima, first over buckets, then inside
+    each bucket.
     """
     ev = activity(lobby, turns)
-    per_time = ev.groupBy("user_token", "timestamp").agg(F.count(F.lit(1)).alias("n"))
-    gaps = _ordered_gaps(ev, "user_token")
-    breaks = gaps.where(F.col("gap_us") > F.lit(idle_seconds * 1_000_000)).select(
-        "user_token", F.col("timestamp").alias("start"))
-    firsts = ev.groupBy("user_token").agg(F.min("timestamp").alias("start"))
-    starts = breaks.unionByName(firsts)
-    # Latest session start of each earlier (player, hour) bucket, carried forward.
-    bucket_last = starts.groupBy("user_token", F.date_trunc("hour", F.col("start")).alias("_b")).agg(
-        F.max("start").alias("bucket_last"))
-    hours = per_time.select("user_token", F.date_trunc("hour", F.col("timestamp")).alias("_b")).distinct()
-    carry_w = Window.partitionBy("user_token").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.join(bucket_last, ["user_token", "_b"], "left").select(
-        "user_token", "_b", F.max("bucket_last").over(carry_w).alias("carry"))
-    marks = per_time.withColumn("_b", F.date_trunc("hour", F.col("timestamp"))).join(
-        starts.select("user_token", F.col("start").alias("timestamp"), F.lit(True).alias("is_start")),
-        ["user_token", "timestamp"], "left").join(carried, ["user_token", "_b"], "left")
-    in_bucket = Window.partitionBy("user_token", "_b").orderBy("timestamp").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    tagged = marks.select("user_token", "timestamp", "n", F.coalesce(
-        F.max(F.when(F.col("is_start"), F.col("timestamp"))).over(in_bucket), F.col("carry")).alias("session_start"))
+    per_time = ev.groupBy("user_token", "timestamp").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("game_token").alias("games")
+    ).withColumn("_b", F.date_trunc("hour", F.col("timestamp")))
+    in_bucket = Window.partitionBy("user_token", "_b").orderBy("timestamp")
+    by_bucket = Window.partitionBy("user_token").orderBy("_b")
+    edges = per_time.groupBy("user_token", "_b").agg(F.max("timestamp").alias("last_ts")).select(
+        "user_token", "_b", F.lag("last_ts").over(by_bucket).alias("prev_last"))
+    prev = F.coalesce(F.lag("timestamp").over(in_bucket), F.col("prev_last"))
+    gap = F.timestamp_diff("MICROSECOND", prev, F.col("timestamp"))
+    marked = per_time.join(edges, ["user_token", "_b"]).withColumn(
+        "is_start", prev.isNull() | (gap > F.lit(idle_seconds * 1_000_000))).checkpoint(eager=True)
+    bucket_last = marked.groupBy("user_token", "_b").agg(
+        F.max(F.when(F.col("is_start"), F.col("timestamp"))).alias("bucket_last"))
+    carried = bucket_last.select(
+        "user_token", "_b", F.max("bucket_last").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = marked.join(carried, ["user_token", "_b"]).withColumn("session_start", F.coalesce(
+        F.max(F.when(F.col("is_start"), F.col("timestamp"))).over(running), F.col("carry")))
     sessions = tagged.groupBy("user_token", "session_start").agg(
         F.max("timestamp").alias("session_end"), F.sum("n").cast("bigint").alias("events"))
-    games = ev.join(tagged.select("user_token", "timestamp", "session_start"), ["user_token", "timestamp"]) \
-        .groupBy("user_token", "session_start").agg(F.count_distinct("game_token").alias("games"))
+    games = tagged.select("user_token", "session_start", F.explode("games").alias("game_token")).groupBy(
+        "user_token", "session_start").agg(F.count_distinct("game_token").alias("games"))
     return sessions.join(games, ["user_token", "session_start"], "left").select(
         "user_token", "session_start", "session_end", "events",
         F.coalesce("games", F.lit(0)).cast("bigint").alias("games"))
