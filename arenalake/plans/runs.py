@@ -80,3 +80,17 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the five tables over all landing dates, build both outputs, and
     report rows written per table and partition date."""
     return jobs.daily_refresh(spark, _lake(spark), _landed(spark, tables_dir))
+
+
+def validate_raw_zone_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the whole raw zone and write the violation list as a table for
+    review; returns the written table."""
+    from arenalake.plans import reports
+    return reports.validate_raw_zone_report(spark, tables_dir, out_path=f"{sinks.scratch_root(spark)}/violations")
+
+
+def ingest_readiness_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the ingest trigger decision per topic, append it with the time it
+    was taken to a decision log, and return the decisions."""
+    from arenalake.plans import reports
+    return reports.ingest_readiness_report(spark, tables_dir, log_path=f"{sinks.scratch_root(spark)}/decisions")
