@@ -121,3 +121,39 @@ def test_build_outputs_from_staged_tables(spark, tiny, scratch):
     assert sums["lib_server_game"] == reports.stage_game_report(spark, tiny).count()
     out = spark.read.parquet(lake.out("game_metrics")).select(*reports.metrics.GAME_METRICS_COLUMNS)
     assert diff_rows(out.collect(), reports.game_metrics_report(spark, tiny).collect()) == ""
+
+
+def test_raw_files_read_from_disk_and_cli(spark, scratch):
+    import gzip
+    import json as js
+    import os
+
+    from arenalake.__main__ import main
+    from arenalake.operators import quality
+    from arenalake.sources import read_raw_files
+
+    raw = f"{scratch}/raw"
+    # Made-up raw landings: one clean lobby file, one with a bad integer, one truncated log file.
+    files = {
+        "lib_server_lobby/2024/01/05/a.json.gz": [{"etl_id": "r", "msg_id": "m", "timestamp": "2024-01-05",
+                                                   "game_token": "g", "user_token": "u", "superhero_id": 1,
+                                                   "superhero_attack": 2, "superhero_health": 3}],
+        "lib_server_lobby/2024/01/07/b.json.gz": [{"etl_id": "r", "msg_id": "m", "timestamp": "2024-01-07",
+                                                   "game_token": "g", "user_token": "u", "superhero_id": 1.0,
+                                                   "superhero_attack": 2, "superhero_health": 3}],
+    }
+    for rel, body in files.items():
+        os.makedirs(os.path.dirname(f"{raw}/{rel}"), exist_ok=True)
+        with gzip.open(f"{raw}/{rel}", "wt") as fh:
+            fh.write(js.dumps(body))
+    os.makedirs(f"{raw}/log_meta/2024/01/06", exist_ok=True)
+    with gzip.open(f"{raw}/log_meta/2024/01/06/c.json.gz", "wt") as fh:
+        fh.write('[{"etl_id": "r"')
+    got = {(r.table_name, r.row_index, r.column, r.rule, str(r.day))
+           for r in quality.validate_zone(read_raw_files(spark, raw)).collect()}
+    assert ("lib_server_lobby", 0, "superhero_id", "wrong_type", "2024-01-07") in got
+    assert ("log_meta", None, None, "not_array", "2024-01-06") in got
+    assert ("lib_server_lobby", None, None, "missing_day", "2024-01-06") in got
+    assert not any(r[0] == "lib_server_lobby" and r[4] == "2024-01-05" for r in got)
+    main(["validate", "--raw", raw, "--out", f"{scratch}/violations"])
+    assert spark.read.parquet(f"{scratch}/violations").count() == len(got)
