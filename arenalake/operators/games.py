@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from arenalake.functions import epoch_seconds, normalize_action
-from arenalake.operators.metrics import game_metrics, player_game_totals
+from arenalake.operators.metrics import player_game_totals
 from arenalake.operators.staging import distinct_payload
 
 IDLE_GAP_SECONDS = 30 * 60
@@ -315,11 +315,6 @@ def retention_cohorts(lobby: DataFrame, turns: DataFrame) -> DataFrame:
         "cohort", "weeks_after", "active", "size", (F.col("active") / F.col("size")).cast("double").alias("retention"))
 
 
-def metrics_for(lobby: DataFrame, turns: DataFrame) -> DataFrame:
-    """Game metrics of the given lobby and turn rows."""
-    return game_metrics(lobby, turns)
-
-
 def approx_daily_active_players(lobby: DataFrame, turns: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active players per day with HyperLogLog++
     sketches merged across tasks; relative error around ``rsd``."""

@@ -1,4 +1,4 @@
-"""Reports without reference SQL: checked against Python versions, their own
+"""Reports without expected-result SQL: checked against Python versions, their own
 rules, or error bounds."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""game_metrics and message_flow against their reference SQL and hand-made cases."""
+"""game_metrics and message_flow against their expected-result SQL and hand-made cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL beside its operator, compared row for
+"""Every report that has expected-result SQL beside its operator, compared row for
 row with DuckDB over the same tables."""
 
 from __future__ import annotations
