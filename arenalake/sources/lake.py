@@ -23,6 +23,9 @@ RAW_FILES = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
+# Old dates and times in Parquet files are read as written, without calendar rebasing.
+PARQUET_OPTIONS = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
+
 # Declared schemas of the tables a job may read by name.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     **{name: contracts.landed_schema(name) for name in contracts.TABLES},
@@ -68,6 +71,8 @@ def read_optional(
     out_schema = schema
     if with_path:
         out_schema = T.StructType(schema.fields + [T.StructField(contracts.PATH_COLUMN, T.StringType(), True)])
+    if fmt == "parquet":
+        options = {**PARQUET_OPTIONS, **options}
     try:
         df = spark.read.format(fmt).schema(schema).options(**options).load(paths)
         if with_path:
@@ -156,7 +161,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     read with its declared schema when it has one."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+    reader = spark.read.options(**PARQUET_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader
     return reader.parquet(path)
 
 
