@@ -339,49 +339,32 @@ def heavy_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
         "key", F.col("records_approx").cast("bigint"), (-F.col("s.p")).alias("partition"))
 
 
-def sample_games_by_day(summary: DataFrame, seed: int = 42, fraction: float = 0.01, minimum: int = 5) -> DataFrame:
+def sample_games_by_day(summary: DataFrame, seed: int = 42, fraction: float = 0.01, minimum: int = 5,
+                        accuracy: int = 10_000) -> DataFrame:
     """A reproducible stratified sample of games per start date: all games of
     a date with at most ``minimum`` games, else max(minimum, round(fraction *
-    n)) games chosen by a seeded hash of the game token."""
+    n)) games chosen by a seeded hash of the game token (the smallest hashes).
+
+    The smallest hashes of a date are found without ranking the whole date:
+    an approximate per-date quantile of the hash at ``fraction`` plus a
+    margin (rank error at most n / ``accuracy``) cuts candidates that hold the
+    k smallest whenever a date has more than ``minimum / fraction`` games, and
+    only those are ranked exactly. Smaller dates, or any date whose cut came
+    out short, are ranked in full, so the sample is always exact.
+    """
     games = summary.where(F.col("start_time").isNotNull()).select(
         F.to_date("start_time").alias("date"), "game_token", "players", "turns", "duration_seconds",
         F.xxhash64(F.lit(seed), "game_token").alias("h"))
-    day = Window.partitionBy("date")
-    ranked = games.withColumn("n", F.count(F.lit(1)).over(day)).withColumn(
-        "k", F.when(F.col("n") <= minimum, F.col("n")).otherwise(
-            F.greatest(F.lit(minimum), F.round(F.col("n") * F.lit(fraction)).cast("bigint")))
-    ).withColumn("r", F.row_number().over(day.orderBy("h", "game_token")))
-    return ranked.where(F.col("r") <= F.col("k")).select(
-        "date", "game_token", "players", "turns", "duration_seconds")
-
-
-def game_concurrency(summary: DataFrame) -> DataFrame:
-    """Per hour with live games: games overlapping the hour and the peak
-    number of games live at one instant within it (a game is live on
-    [start_time, end_time]).
-
-    Each game is listed under every hour it covers; the peak comes from a
-    sweep over the starts and ends inside each hour, on top of the games
-    already live when the hour begins. A long-lived game costs one row per
-    hour, never a hot group.
-    """
-    g = summary.where(
-        F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
-        & (F.col("end_time") >= F.col("start_time"))).select("start_time", "end_time")
-    cover = g.select("start_time", "end_time", F.explode(F.sequence(
-        F.date_trunc("hour", "start_time"), F.date_trunc("hour", "end_time"),
-        F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    per_hour = cover.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.count_if(F.col("start_time") <= F.col("hour")).alias("base"))
-    next_hour = F.col("hour") + F.expr("INTERVAL 1 HOUR")
-    starts = cover.where(F.col("start_time") > F.col("hour")).select(
-        "hour", F.col("start_time").alias("t"), F.lit(1).alias("delta"), F.lit(0).alias("kind"))
-    ends = cover.where(F.col("end_time") < next_hour).select(
-        "hour", F.col("end_time").alias("t"), F.lit(-1).alias("delta"), F.lit(1).alias("kind"))
-    sweep = Window.partitionBy("hour").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    peaks = starts.unionByName(ends).withColumn("run", F.sum("delta").over(sweep)).where(
-        F.col("kind") == 0).groupBy("hour").agg(F.max("run").alias("rise"))
-    return per_hour.join(peaks, "hour", "left").select(
-        "hour", "games",
-        F.greatest(F.col("base"), F.col("base") + F.coalesce("rise", F.lit(0))).cast("bigint").alias("peak"))
+    n = F.count(F.lit(1))
+    k = F.when(n <= minimum, n).otherwise(F.greatest(F.lit(minimum), F.round(n * F.lit(fraction)).cast("bigint")))
+    share = min(1.0, fraction + 0.002 + 2.0 / accuracy)
+    plan = games.groupBy("date").agg(
+        k.alias("k"), F.percentile_approx("h", share, accuracy).alias("cut"), F.max("h").alias("top"))
+    cands = games.join(plan, "date").where(F.col("h") <= F.col("cut"))
+    counted = cands.groupBy("date").agg(F.count(F.lit(1)).alias("c"))
+    short = plan.join(counted, "date", "left").where(F.coalesce("c", F.lit(0)) < F.col("k")).select("date")
+    pool = cands.join(short, "date", "left_anti").drop("k", "cut", "top").unionByName(
+        games.join(short, "date", "left_semi"))
+    pool = pool.join(plan.select("date", "k"), "date")
+    ranked = pool.withColumn("r", F.row_number().over(Window.partitionBy("date").orderBy("h", "game_token")))
+    return ranked.where(F.col("r") <= F.col("k")).select("date", "game_token", "players", "turns", "duration_seconds")
