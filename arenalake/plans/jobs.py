@@ -123,8 +123,12 @@ def build_outputs(
         outputs = {
             k: v.where(_part_date().between(F.lit(s), F.lit(e))) for k, v in outputs.items()
         }
-    for name, df in outputs.items():
-        sinks.write_partitioned(df, lake.out(name), lake.fmt)
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(sinks.write_partitioned, df, lake.out(name), lake.fmt) for name, df in outputs.items()]
+    for fut in done:
+        fut.result()
     return outputs
 
 
@@ -195,17 +199,24 @@ def daily_refresh(
     does not undo earlier tables; outputs whose inputs failed are skipped and
     the failures are raised together at the end.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     errors: dict[str, Exception] = {}
     window = start is not None and end is not None
-    for table in STAGED_TABLES:
-        try:
-            if landed is not None:
-                staged = stage_landed(landed[table], table, start, end)
-                sinks.write_partitioned(staged, lake.staged(table), lake.fmt)
-            else:
-                stage_table(spark, lake, table, start, end, lookback_days)
-        except Exception as err:
-            errors[table] = err
+
+    def stage_one(table: str) -> None:
+        if landed is not None:
+            staged = stage_landed(landed[table], table, start, end)
+            sinks.write_partitioned(staged, lake.staged(table), lake.fmt)
+        else:
+            stage_table(spark, lake, table, start, end, lookback_days)
+
+    # The five staging jobs are independent, so they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(STAGED_TABLES)) as pool:
+        futures = {table: pool.submit(stage_one, table) for table in STAGED_TABLES}
+    for table, fut in futures.items():
+        if fut.exception() is not None:
+            errors[table] = fut.exception()
     needs = {"game_metrics": ["lib_server_lobby", "lib_server_game"],
              "message_flow": ["log_meta", "buffer_meta", "etl_meta"]}
     if not any(t in errors for t in needs["game_metrics"] + needs["message_flow"]):
