@@ -62,18 +62,21 @@ def attack_rank(
         F.count(F.lit(1)).alias("w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    links = links.checkpoint(eager=True)
+    links = links.repartition("src").checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("user_token")).union(
         edges.select(F.col("dst").alias("user_token"))).distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("user_token", F.lit(0.0).alias("rank"))
 
+    zero = nodes.select("user_token", F.lit(0.0).alias("c"))
+
     def step(q: DataFrame) -> DataFrame:
-        inflow = links.join(q.select(F.col("user_token").alias("src"), "q"), "src").groupBy(
-            F.col("dst").alias("user_token")).agg(F.sum(F.col("q") * F.col("p")).alias("inflow"))
-        return nodes.join(inflow, "user_token", "left").select(
-            "user_token", (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("q"))
+        # Every node gets a zero share, so one aggregate yields all nodes' inflow.
+        shares = links.join(q.select(F.col("user_token").alias("src"), "q"), "src").select(
+            F.col("dst").alias("user_token"), (F.col("q") * F.col("p")).alias("c"))
+        return shares.unionByName(zero).groupBy("user_token").agg(
+            (F.lit(1.0 / n) + F.lit(damping) * F.sum("c")).alias("q"))
 
     def normalized(q: DataFrame) -> DataFrame:
         total = q.agg(F.sum("q")).first()[0]
