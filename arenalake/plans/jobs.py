@@ -247,3 +247,23 @@ def daily_refresh(
 def rows_by_landing_date(landed: DataFrame) -> DataFrame:
     """Landed rows with their landing date, for reports over the standard zone."""
     return landed.withColumn("landing_date", landing_date(contracts.PATH_COLUMN))
+
+
+def register_lake_views(spark: SparkSession, lake: Lake) -> list[str]:
+    """Expose the staged tables as ``stage__<table>`` and the outputs as
+    ``output__<table>`` temporary views, for analysts who query in SQL.
+    Tables not written yet are skipped; returns the registered view names."""
+    from arenalake.sources import register_views
+
+    frames: dict[str, DataFrame] = {}
+    for table in STAGED_TABLES:
+        df = read_optional(spark, lake.staged(table), contracts.staged_schema(table), lake.fmt)
+        frames[f"stage__{table}"] = df
+    for name in ("game_metrics", "message_flow"):
+        try:
+            frames[f"output__{name}"] = spark.read.format(lake.fmt).load(lake.out(name))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+    register_views(frames)
+    return sorted(frames)

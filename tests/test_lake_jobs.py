@@ -157,3 +157,14 @@ def test_raw_files_read_from_disk_and_cli(spark, scratch):
     assert not any(r[0] == "lib_server_lobby" and r[4] == "2024-01-05" for r in got)
     main(["validate", "--raw", raw, "--out", f"{scratch}/violations"])
     assert spark.read.parquet(f"{scratch}/violations").count() == len(got)
+
+
+def test_lake_views_serve_sql(spark, tiny, scratch):
+    from arenalake.sources import read_table
+    lake = jobs.Lake(standard=f"{scratch}/none", stage=f"{scratch}/stage", output=f"{scratch}/output")
+    landed = {t: read_table(spark, tiny, t) for t in contracts.TABLES}
+    jobs.daily_refresh(spark, lake, landed).collect()
+    names = jobs.register_lake_views(spark, lake)
+    assert "stage__log_meta" in names and "output__game_metrics" in names
+    n = spark.sql("SELECT SUM(distinct_count) AS n FROM stage__log_meta").first().n
+    assert n == read_table(spark, tiny, "log_meta").count()
