@@ -21,6 +21,16 @@ from arenalake.sources import day_range, read_day_folders, read_listed_days, rea
 
 STAGED_TABLES = list(contracts.TABLES)
 
+# The key each staged table is sorted by inside its files, the one later merges
+# and joins look rows up by.
+LOOKUP_KEY = {
+    "lib_server_game": ["game_token"],
+    "lib_server_lobby": ["game_token"],
+    "log_meta": ["msg_id"],
+    "buffer_meta": ["msg_id"],
+    "etl_meta": ["etl_id"],
+}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -77,7 +87,7 @@ def stage_table(
     margin = dt.timedelta(days=lookback_days)
     landed = read_day_folders(spark, lake.standard, table, s - margin, e + margin, lake.fmt)
     staged = stage_landed(landed, table, s, e)
-    sinks.write_partitioned(staged, lake.staged(table), lake.fmt)
+    sinks.write_partitioned(staged, lake.staged(table), lake.fmt, sort_within=LOOKUP_KEY[table])
     return read_staged(spark, lake, table, s, e)
 
 
@@ -95,7 +105,8 @@ def read_staged(
 def full_refresh(landed: DataFrame, table: str, path: str, fmt: str = "parquet") -> None:
     """Rebuild a whole staged table from all landed history: every existing
     partition is replaced, and partitions absent from the new rows disappear."""
-    sinks.write_partitioned(staging.stage_rows(landed, table), path, fmt, replace="all")
+    sinks.write_partitioned(staging.stage_rows(landed, table), path, fmt, replace="all",
+                            sort_within=LOOKUP_KEY[table])
 
 
 def build_outputs(
@@ -207,7 +218,7 @@ def daily_refresh(
     def stage_one(table: str) -> None:
         if landed is not None:
             staged = stage_landed(landed[table], table, start, end)
-            sinks.write_partitioned(staged, lake.staged(table), lake.fmt)
+            sinks.write_partitioned(staged, lake.staged(table), lake.fmt, sort_within=LOOKUP_KEY[table])
         else:
             stage_table(spark, lake, table, start, end, lookback_days)
 

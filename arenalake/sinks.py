@@ -23,6 +23,7 @@ def scratch_root(spark: SparkSession) -> str:
 def write_partitioned(
     df: DataFrame, path: str, fmt: str = "parquet", replace: str = "dynamic",
     partition_columns: list[str] | None = None, max_records_per_file: int | None = None,
+    sort_within: list[str] | None = None,
 ) -> None:
     """Write a table partitioned by date parts.
 
@@ -30,11 +31,16 @@ def write_partitioned(
     leaves every other partition as it was; ``"all"`` replaces the whole table.
     Rows are rebalanced on the partition columns first, so each partition gets
     few files while AQE still splits a hot partition over several tasks.
+    ``sort_within`` orders each file by the columns later lookups filter on,
+    which makes the Parquet row-group statistics selective for them.
     """
     parts = partition_columns or PARTITION_COLUMNS
     mode = {"dynamic": "dynamic", "all": "static"}[replace]
+    df = df.hint("rebalance", *parts)
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     writer = (
-        df.hint("rebalance", *parts).write.format(fmt).mode("overwrite")
+        df.write.format(fmt).mode("overwrite")
         .option("partitionOverwriteMode", mode).partitionBy(*parts)
     )
     if max_records_per_file:

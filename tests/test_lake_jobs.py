@@ -168,3 +168,16 @@ def test_lake_views_serve_sql(spark, tiny, scratch):
     assert "stage__log_meta" in names and "output__game_metrics" in names
     n = spark.sql("SELECT SUM(distinct_count) AS n FROM stage__log_meta").first().n
     assert n == read_table(spark, tiny, "log_meta").count()
+
+
+def test_key_list_filter_reaches_the_scan(spark, scratch):
+    from arenalake.streaming.merges import rows_with_keys
+    path = f"{scratch}/keyed"
+    spark.range(1000).selectExpr("CAST(id AS STRING) AS game_token", "id").write.parquet(path)
+    rows = spark.read.parquet(path)
+    keys = spark.createDataFrame([("7",), ("42",), (None,)], "game_token string")
+    small = rows_with_keys(rows, keys, "game_token")
+    assert sorted(r.id for r in small.collect()) == [7, 42]
+    assert "PushedFilters: [In(game_token" in small._jdf.queryExecution().executedPlan().toString()
+    large = rows_with_keys(rows, keys, "game_token", limit=1)
+    assert sorted(r.id for r in large.collect()) == [7, 42]
