@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake import contracts, sinks
-from arenalake.functions import landing_date
 from arenalake.operators import flow, metrics, staging
 from arenalake.sources import day_range, read_day_folders, read_listed_days, read_optional
 
@@ -255,11 +254,6 @@ def daily_refresh(
     return out
 
 
-def rows_by_landing_date(landed: DataFrame) -> DataFrame:
-    """Landed rows with their landing date, for reports over the standard zone."""
-    return landed.withColumn("landing_date", landing_date(contracts.PATH_COLUMN))
-
-
 def register_lake_views(spark: SparkSession, lake: Lake) -> list[str]:
     """Expose the staged tables as ``stage__<table>`` and the outputs as
     ``output__<table>`` temporary views, for analysts who query in SQL.
