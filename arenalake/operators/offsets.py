@@ -116,17 +116,22 @@ def broker_records(records: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def consumer_lag(records: DataFrame, checkpoints: DataFrame, bucket_bits: int = 16) -> DataFrame:
     """Per snapshot with a stored offset: the highest broker offset seen by
     its time (``high``) and the number of distinct broker records of that
     partition with a higher offset than the stored one and a broker time at or
     before the snapshot (``lag``).
 
-    Records are cut into slabs by the snapshot times of their partition, so
-    that each window below holds one slab of one partition (bounded by the
-    snapshot cadence, not by the partition's size). A slab's records are
-    ranked once against the stored offsets of its own and every later
-    snapshot; summing over slabs gives each snapshot's lag.
+    Each record is first placed in its slab: the first snapshot of its
+    partition taken at or after its broker time (an equi-join on hour buckets).
+    The snapshots of a partition are cut into runs where the stored offset
+    never decreases; within a run, the snapshots a record counts toward are one
+    range, from its slab to the last snapshot whose stored offset is below the
+    record's offset. That last snapshot is found by an as-of search ordered
+    inside buckets of 2**bucket_bits offsets, carried over from earlier
+    buckets, so no window holds more than one bucket. The ranges become +1/-1
+    events, summed along the snapshots. Work grows with records times runs
+    (one run unless the consumer moves backwards); no pairs are formed.
     """
     snaps = (checkpoints.where(F.col("last_offset").isNotNull())
              .select(*KEYS, "taken_at", "last_offset").distinct())
@@ -135,8 +140,12 @@ def consumer_lag(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
         *KEYS, "taken_at", "last_offset",
         F.row_number().over(by_time).alias("slab"),
         F.lag("taken_at").over(by_time).alias("prev_taken_at"),
+        F.lag("last_offset").over(by_time).alias("prev_offset"),
     )
-    recs = broker_records(records).select(*KEYS, "offset", "timestamp")
+    snaps = snaps.withColumn("run", F.sum(
+        F.when(F.col("last_offset") < F.col("prev_offset"), 1).otherwise(0)).over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    recs = records.groupBy(*KEYS, "offset").agg(F.min("timestamp").alias("timestamp"))
     hour = F.date_trunc("hour", F.col("timestamp"))
     first_hour = recs.agg(F.min(hour).alias("h")).first().h
     # Each slab (prev_taken_at, taken_at] listed under every hour it covers,
@@ -151,22 +160,35 @@ def consumer_lag(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
         (F.col("timestamp") <= F.col("taken_at"))
         & (F.col("prev_taken_at").isNull() | (F.col("timestamp") > F.col("prev_taken_at")))
     ).select(*KEYS, "slab", "offset")
+    runs = snaps.groupBy(*KEYS, "run").agg(F.min("slab").alias("first"), F.max("slab").alias("last"))
+    # One row per record and run that ends at or after the record's slab.
+    per_run = placed.join(runs, KEYS).where(F.col("last") >= F.col("slab"))
+    bucket = F.shiftright(F.col("offset"), bucket_bits).alias("bucket")
+    marks = per_run.select(*KEYS, "run", "offset", bucket, F.lit(0).alias("kind"),
+                           F.lit(None).cast("int").alias("i"), F.greatest("slab", "first").alias("lo")) \
+        .unionByName(snaps.select(*KEYS, "run", F.col("last_offset").alias("offset"), bucket,
+                                  F.lit(1).alias("kind"), F.col("slab").cast("int").alias("i"),
+                                  F.lit(None).cast("int").alias("lo")))
+    # Highest snapshot index among thresholds in earlier buckets of the run.
+    bucket_top = marks.groupBy(*KEYS, "run", "bucket").agg(F.max("i").alias("top"))
+    carry = bucket_top.select(*KEYS, "run", "bucket", F.max("top").over(
+        Window.partitionBy(*KEYS, "run").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
+    # Records sort before thresholds of equal offset, so only stored offsets below count.
+    in_bucket = Window.partitionBy(*KEYS, "run", "bucket").orderBy("offset", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    spans = marks.join(carry, [*KEYS, "run", "bucket"]).withColumn(
+        "hi", F.greatest(F.max("i").over(in_bucket), F.col("carry"))).where(
+        (F.col("kind") == 0) & (F.col("hi") >= F.col("lo")))
+    events = spans.select(*KEYS, F.col("lo").alias("slab"), F.lit(1).alias("d")).unionByName(
+        spans.select(*KEYS, (F.col("hi") + 1).alias("slab"), F.lit(-1).alias("d")))
+    deltas = events.groupBy(*KEYS, "slab").agg(F.sum("d").alias("d"))
     slab_high = placed.groupBy(*KEYS, "slab").agg(F.max("offset").alias("slab_high"))
-    # Query rows: snapshot i asks slab j <= i how many of its offsets exceed L_i.
-    asks = snaps.alias("j").join(snaps.alias("i"), KEYS, "inner").where(F.col("j.slab") <= F.col("i.slab")).select(
-        *KEYS, F.col("j.slab").alias("slab"), F.col("i.slab").alias("ask"),
-        F.col("i.last_offset").alias("offset"))
-    stream = placed.select(*KEYS, "slab", "offset", F.lit(None).cast("int").alias("ask"), F.lit(1).alias("w")) \
-        .unionByName(asks.select(*KEYS, "slab", "offset", "ask", F.lit(0).alias("w")))
-    ranked = Window.partitionBy(*KEYS, "slab").orderBy(F.col("offset").desc(), F.col("w").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = stream.withColumn("above", F.sum("w").over(ranked)).where(F.col("ask").isNotNull())
-    lag = counted.groupBy(*KEYS, F.col("ask").alias("slab")).agg(F.sum("above").alias("lag"))
-    highs = snaps.join(slab_high, [*KEYS, "slab"], "left").select(
-        *KEYS, "slab", F.max("slab_high").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias("high"))
-    return snaps.join(highs, [*KEYS, "slab"], "left").join(lag, [*KEYS, "slab"], "left").select(
-        *KEYS, "taken_at", "last_offset", "high",
-        F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag"))
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = snaps.join(deltas, [*KEYS, "slab"], "left").join(slab_high, [*KEYS, "slab"], "left").select(
+        *KEYS, "taken_at", "last_offset",
+        F.max("slab_high").over(upto).alias("high"),
+        F.sum(F.coalesce("d", F.lit(0))).over(upto).cast("bigint").alias("lag"))
+    return out
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:

@@ -39,3 +39,40 @@ def test_partitions_without_checkpoint(spark):
     rec = spark.createDataFrame([("g", 0, 1, t, "a"), ("g", 1, 1, t, "b"), ("g", 2, 1, t, "c"), ("g", 2, 2, t, "d")], REC)
     got = sorted((r.topic, r.partition) for r in offsets.partitions_without_checkpoint(rec, ck).collect())
     assert got == [("g", 1), ("g", 2)]
+
+
+def _lag_brute(recs, snaps):
+    firsts = {}
+    for topic, part, off, ts, _m in recs:
+        key = (topic, part, off)
+        firsts[key] = min(ts, firsts.get(key, ts))
+    out = set()
+    for topic, part, last, taken in snaps:
+        if last is None:
+            continue
+        seen = [o for (t, p, o), ts in firsts.items() if t == topic and p == part and ts <= taken]
+        out.add((topic, part, taken, last, max(seen) if seen else None, sum(1 for o in seen if o > last)))
+    return out
+
+
+def test_consumer_lag_matches_brute_force_with_backward_moves(spark):
+    import random
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    recs, snaps = [], []
+    for part in range(3):
+        for k in range(300):
+            # Made-up broker records: offsets not in time order, some copied with another time.
+            ts = base + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 3))
+            recs.append(("t", part, 1000 + rng.randrange(0, 400), ts, f"m{k}"))
+        for h in range(0, 72, 5):
+            # Made-up stored offsets that sometimes move backwards.
+            snaps.append(("t", part, 1000 + rng.randrange(0, 400), base + dt.timedelta(hours=h, minutes=part)))
+        snaps.append(("t", part, None, base + dt.timedelta(hours=80)))
+    rec_df = spark.createDataFrame(recs, REC)
+    ck_df = spark.createDataFrame(snaps, CK)
+    expected = _lag_brute(recs, snaps)
+    for bits in (2, 16):
+        got = {(r.topic, r.partition, r.taken_at, r.last_offset, r.high, r.lag)
+               for r in offsets.consumer_lag(rec_df, ck_df, bucket_bits=bits).collect()}
+        assert got == expected
