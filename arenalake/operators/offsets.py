@@ -144,7 +144,7 @@ def consumer_lag(records: DataFrame, checkpoints: DataFrame, bucket_bits: int =
     )
     snaps = snaps.withColumn("run", F.sum(
         F.when(F.col("last_offset") < F.col("prev_offset"), 1).otherwise(0)).over(
-        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))).checkpoint(eager=True)
     recs = records.groupBy(*KEYS, "offset").agg(F.min("timestamp").alias("timestamp"))
     hour = F.date_trunc("hour", F.col("timestamp"))
     first_hour = recs.agg(F.min(hour).alias("h")).first().h
@@ -165,10 +165,13 @@ def consumer_lag(records: DataFrame, checkpoints: DataFrame, bucket_bits: int =
     per_run = placed.join(runs, KEYS).where(F.col("last") >= F.col("slab"))
     bucket = F.shiftright(F.col("offset"), bucket_bits).alias("bucket")
     marks = per_run.select(*KEYS, "run", "offset", bucket, F.lit(0).alias("kind"),
-                           F.lit(None).cast("int").alias("i"), F.greatest("slab", "first").alias("lo")) \
+                           F.lit(None).cast("int").alias("i"), F.greatest("slab", "first").alias("lo"),
+                           F.col("slab").cast("int").alias("slab")) \
         .unionByName(snaps.select(*KEYS, "run", F.col("last_offset").alias("offset"), bucket,
                                   F.lit(1).alias("kind"), F.col("slab").cast("int").alias("i"),
-                                  F.lit(None).cast("int").alias("lo")))
+                                  F.lit(None).cast("int").alias("lo"), F.lit(None).cast("int").alias("slab")))
+    # Materialized once: both the bucket carries and the in-bucket search read it.
+    marks = marks.checkpoint(eager=True)
     # Highest snapshot index among thresholds in earlier buckets of the run.
     bucket_top = marks.groupBy(*KEYS, "run", "bucket").agg(F.max("i").alias("top"))
     carry = bucket_top.select(*KEYS, "run", "bucket", F.max("top").over(
@@ -182,7 +185,7 @@ def consumer_lag(records: DataFrame, checkpoints: DataFrame, bucket_bits: int =
     events = spans.select(*KEYS, F.col("lo").alias("slab"), F.lit(1).alias("d")).unionByName(
         spans.select(*KEYS, (F.col("hi") + 1).alias("slab"), F.lit(-1).alias("d")))
     deltas = events.groupBy(*KEYS, "slab").agg(F.sum("d").alias("d"))
-    slab_high = placed.groupBy(*KEYS, "slab").agg(F.max("offset").alias("slab_high"))
+    slab_high = marks.where(F.col("kind") == 0).groupBy(*KEYS, "slab").agg(F.max("offset").alias("slab_high"))
     upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = snaps.join(deltas, [*KEYS, "slab"], "left").join(slab_high, [*KEYS, "slab"], "left").select(
         *KEYS, "taken_at", "last_offset",
