@@ -153,14 +153,8 @@ def publish_bronze(
     ``year, month, day``. A named day with no staged rows is an error.
     """
     days = sorted({_date(d0), _date(d1)})
-    rows = read_listed_days(spark, lake.staged(table), days, contracts.staged_schema(table), lake.fmt)
-    present = {
-        (r.year, r.month, r.day)
-        for r in rows.select("year", "month", "day").distinct().collect()
-    }
-    missing = [d for d in days if (d.year, d.month, d.day) not in present]
-    if missing:
-        raise ValueError(f"no staged {table} rows for {', '.join(map(str, missing))}")
+    rows = read_listed_days(spark, lake.staged(table), days, contracts.staged_schema(table), lake.fmt,
+                            require_all=True)
     ordered = rows.select(*contracts.staged_schema(table).fieldNames())
     return sinks.publish_catalog_table(
         spark, ordered, name or f"stage__{table}", f"{location_root.rstrip('/')}/{table}",

@@ -125,10 +125,13 @@ def read_partition_range(
 
 def read_listed_days(
     spark: SparkSession, root: str, days: list[dt.date | str], schema: T.StructType | None = None,
-    fmt: str = "parquet",
+    fmt: str = "parquet", require_all: bool = False,
 ) -> DataFrame:
     """Rows of exactly the named days of a partitioned table (not the range
-    between them), keeping the partition columns. Repeated days are read once."""
+    between them), keeping the partition columns. Repeated days are read once.
+
+    With ``require_all`` a named day with no rows is an error; the check reads
+    only the distinct partition values of the named days."""
     wanted = sorted({_as_date(d) for d in days})
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -137,7 +140,13 @@ def read_listed_days(
     cond = F.lit(False)
     for d in wanted:
         cond = cond | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-    return df.where(cond)
+    rows = df.where(cond)
+    if require_all:
+        present = {(r.year, r.month, r.day) for r in rows.select("year", "month", "day").distinct().collect()}
+        missing = [d for d in wanted if (d.year, d.month, d.day) not in present]
+        if missing:
+            raise ValueError(f"no rows under {root} for {', '.join(map(str, missing))}")
+    return rows
 
 
 def read_raw_files(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
