@@ -94,3 +94,40 @@ def ingest_readiness_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     was taken to a decision log, and return the decisions."""
     from arenalake.plans import reports
     return reports.ingest_readiness_report(spark, tables_dir, log_path=f"{sinks.scratch_root(spark)}/decisions")
+
+
+def _stage_into(spark: SparkSession, tables_dir: str, lake: jobs.Lake, tables: list[str]) -> dict[str, DataFrame]:
+    for t in tables:
+        staged = jobs.stage_landed(read_table(spark, tables_dir, t), t)
+        sinks.write_partitioned(staged, lake.staged(t), lake.fmt, sort_within=jobs.LOOKUP_KEY[t])
+    return {t: jobs.read_staged(spark, lake, t) for t in tables}
+
+
+def game_metrics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The game metrics job: stage the lobby and turn tables, build game
+    metrics from the staged tables, write them partitioned by the game's start
+    date (replacing only the dates written) and return the written table."""
+    from arenalake.operators import metrics
+    from arenalake.streaming.merges import GAME_METRICS_SCHEMA
+
+    lake = _lake(spark)
+    staged = _stage_into(spark, tables_dir, lake, ["lib_server_lobby", "lib_server_game"])
+    sinks.write_partitioned(metrics.game_metrics(staged["lib_server_lobby"], staged["lib_server_game"]),
+                            lake.out("game_metrics"), lake.fmt)
+    return spark.read.schema(GAME_METRICS_SCHEMA).parquet(lake.out("game_metrics")).select(
+        *GAME_METRICS_SCHEMA.fieldNames())
+
+
+def message_flow_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message trail job: stage the log, broker and run tables, build the
+    trail from the staged tables, write it partitioned by the log date
+    (replacing only the dates written) and return the written table."""
+    from arenalake.operators import flow
+    from arenalake.streaming.merges import MESSAGE_FLOW_SCHEMA
+
+    lake = _lake(spark)
+    staged = _stage_into(spark, tables_dir, lake, ["log_meta", "buffer_meta", "etl_meta"])
+    sinks.write_partitioned(flow.message_flow(staged["log_meta"], staged["buffer_meta"], staged["etl_meta"]),
+                            lake.out("message_flow"), lake.fmt)
+    return spark.read.schema(MESSAGE_FLOW_SCHEMA).parquet(lake.out("message_flow")).select(
+        *MESSAGE_FLOW_SCHEMA.fieldNames())
