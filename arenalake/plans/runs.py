@@ -131,3 +131,34 @@ def message_flow_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                             lake.out("message_flow"), lake.fmt)
     return spark.read.schema(MESSAGE_FLOW_SCHEMA).parquet(lake.out("message_flow")).select(
         *MESSAGE_FLOW_SCHEMA.fieldNames())
+
+
+def _stage_run(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    lake = _lake(spark)
+    _stage_into(spark, tables_dir, lake, [table])
+    return jobs.read_staged(spark, lake, table).select(*contracts.staged_schema(table).fieldNames())
+
+
+def stage_buffer_meta_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage broker records into a date-partitioned table and return it."""
+    return _stage_run(spark, tables_dir, "buffer_meta")
+
+
+def stage_etl_meta_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage loader runs into a date-partitioned table and return it."""
+    return _stage_run(spark, tables_dir, "etl_meta")
+
+
+def stage_log_meta_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage log lines into a date-partitioned table and return it."""
+    return _stage_run(spark, tables_dir, "log_meta")
+
+
+def stage_game_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage turns into a date-partitioned table and return it."""
+    return _stage_run(spark, tables_dir, "lib_server_game")
+
+
+def stage_lobby_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage lobby joins into a date-partitioned table and return it."""
+    return _stage_run(spark, tables_dir, "lib_server_lobby")
