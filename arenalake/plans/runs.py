@@ -162,3 +162,28 @@ def stage_game_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_lobby_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage lobby joins into a date-partitioned table and return it."""
     return _stage_run(spark, tables_dir, "lib_server_lobby")
+
+
+def game_metrics_window_run(spark: SparkSession, tables_dir: str, start=None, end=None,
+                            margin_days: int = 1) -> DataFrame:
+    """Game metrics for the games starting in [start, end] (by default the
+    first half of the lobby's landed range), written to the output table so
+    that only those start dates are replaced; the rows of those games that
+    landed outside the margin are written beside it as a rerun report."""
+    from arenalake.functions import landing_date
+    from arenalake.operators import metrics
+    from arenalake.streaming.merges import GAME_METRICS_SCHEMA
+
+    lobby = read_table(spark, tables_dir, "lib_server_lobby")
+    turns = read_table(spark, tables_dir, "lib_server_game")
+    if start is None or end is None:
+        b = lobby.select(landing_date(contracts.PATH_COLUMN).alias("d")).agg(
+            F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+        start, end = b.lo, b.lo + (b.hi - b.lo) / 2
+    lake = _lake(spark)
+    rows, late = metrics.game_metrics_window(lobby, turns, start, end, margin_days)
+    sinks.write_partitioned(rows, lake.out("game_metrics"), lake.fmt)
+    if late is not None:
+        late.write.mode("overwrite").parquet(lake.out("game_metrics_rerun_dates"))
+    return spark.read.schema(GAME_METRICS_SCHEMA).parquet(lake.out("game_metrics")).select(
+        *GAME_METRICS_SCHEMA.fieldNames())
