@@ -6,6 +6,7 @@
   python -m arenalake bronze   --stage ROOT --table T --d0 D --d1 D --location ROOT
   python -m arenalake validate --raw ROOT --out PATH
   python -m arenalake compact  --path PATH --table T [--max-records N]
+  python -m arenalake stage-stream --source ROOT --table T --stage ROOT --checkpoint PATH [--continuous]
 """
 
 from __future__ import annotations
@@ -53,6 +54,13 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--path", required=True)
     c.add_argument("--table", required=True, choices=list(contracts.TABLES))
     c.add_argument("--max-records", type=int, default=1_000_000)
+    st = sub.add_parser("stage-stream")
+    st.add_argument("--source", required=True)
+    st.add_argument("--table", required=True, choices=list(contracts.TABLES))
+    st.add_argument("--stage", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--lookback", type=int, default=1)
+    st.add_argument("--continuous", action="store_true")
     args = p.parse_args(argv)
 
     spark = session(f"arenalake-{args.command}")
@@ -71,6 +79,12 @@ def main(argv: list[str] | None = None) -> None:
         quality.validate_zone(read_raw_files(spark, args.raw)).write.mode("overwrite").parquet(args.out)
     elif args.command == "compact":
         jobs.compact_partitions(spark, args.path, contracts.staged_schema(args.table), args.max_records)
+    elif args.command == "stage-stream":
+        from arenalake.streaming.incremental import start_incremental_stage
+        start_incremental_stage(
+            spark, args.source, args.table, f"{args.stage.rstrip('/')}/{args.table}", args.checkpoint,
+            lookback_days=args.lookback, available_now=not args.continuous,
+        ).awaitTermination()
 
 
 if __name__ == "__main__":
