@@ -12,7 +12,7 @@ WITH files AS (
          json_type(json_extract(e.elem, '$."' || k.k || '"')) AS t,
          json_extract(e.elem, '$."' || k.k || '"') AS v
   FROM elems e, keys k WHERE json_type(e.elem) = 'OBJECT'
-), judged AS (
+), checked AS (
   SELECT path, row_index, k AS "column",
          CASE
            WHEN NOT present THEN 'missing_key'
@@ -37,4 +37,4 @@ FROM shapes WHERE NOT is_array
 UNION ALL
 SELECT path, CAST(strptime(regexp_extract(path, '([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE), row_index, NULL, 'not_object' FROM elems WHERE json_type(elem) <> 'OBJECT'
 UNION ALL
-SELECT path, CAST(strptime(regexp_extract(path, '([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE), row_index, "column", rule FROM judged WHERE rule IS NOT NULL
+SELECT path, CAST(strptime(regexp_extract(path, '([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE), row_index, "column", rule FROM checked WHERE rule IS NOT NULL
