@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.llm import bpe, exact_dedup, source_mix, topk_search
+from arenalake.llm import bpe, exact_dedup, page_text, private_data, quality_vote, source_mix, topk_search
+
+QUALITY_BAR = 0.3  # documents that score less are of low quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,37 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     the vocabulary file in the folder that TOKENIZER_DIR names."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_digests(bpe.encode_decode(_table(spark, tables_dir, "documents"), tokenizer))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, digest and places of the personal data in every document."""
+    found = private_data.find(_table(spark, tables_dir, "documents"))
+
+    def count(kind: str):
+        index = private_data.KINDS.index(kind)
+        return F.size(F.filter("base", lambda s: s["kind"] == index)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, private_data.KINDS),
+        F.sha2(private_data.spelled(F.col("base")), 256).alias("base_sha256"),
+        private_data.spelled(F.col("spans")).alias("spans"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return page_text.main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_part(key: str = "doc_id", left_out: int = 0):
+    """Rows that a model may learn from: all but one fifth, chosen by the key's CRC-32."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 != left_out
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is held out."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    voters = quality_vote.fit(docs, labels.where(training_part()))
+    scored = quality_vote.score(docs.select("doc_id", "text"), voters)
+    return scored.select(
+        "doc_id", (~F.coalesce(training_part(), F.lit(True))).alias("held_out"), "score",
+        (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
