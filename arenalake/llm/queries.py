@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.llm import bpe, exact_dedup, page_text, private_data, quality_vote, source_mix, topk_search
+from arenalake.llm import (
+    bpe,
+    exact_dedup,
+    near_duplicates,
+    page_text,
+    private_data,
+    quality_vote,
+    source_mix,
+    topk_search,
+)
 
 QUALITY_BAR = 0.3  # documents that score less are of low quality
 
@@ -93,3 +102,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.coalesce(training_part(), F.lit(True))).alias("held_out"), "score",
         (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document when those that share 80 % of their five-word
+    shingles are linked."""
+    found = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
