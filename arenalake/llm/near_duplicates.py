@@ -8,7 +8,7 @@ position, and whole stretches whose sizes or positions rule out enough overlap
 are skipped.
 
 Similar sets have similar answers, so they are not worked out one by one. First
-every set of a list is compared with the list's first set only. The overlaps
+every set of a list is compared with a few pivots of that list only. The overlaps
 found join most near copies into components, and bound the overlap of any two
 sets that were compared with the same third. Only pairs from different
 components that these bounds don't settle are then compared in full. Work thus
@@ -31,6 +31,7 @@ from arenalake.llm.words import mixed, word_hashes
 
 SLOTS = 1 << 20  # counters of shingle frequency, whatever the number of shingles
 PAGE = 1 << 8
+PIVOTS = 7  # sets of each list, spread over its sizes, that all others are compared with first
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -45,10 +46,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         if b - a >= width:
             yield np.unique(joined[a: b - width + 1])
         elif b > a:
-            whole = np.uint64(b - a)
-            for w in words[a:b]:
-                whole = np.multiply(whole, step, dtype=np.uint64) + w
-            yield mixed(np.array([whole], np.uint64))
+            whole = np.array([b - a], np.uint64)
+            for i in range(a, b):
+                whole = whole * step + words[i: i + 1]
+            yield mixed(whole)
         else:
             yield np.empty(0, np.uint64)
 
@@ -153,7 +154,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(percent: int, all_pairs: bool):
-    """Candidate pairs of each list: with its first set only, or all from different components."""
+    """Candidate pairs of each list: with its pivots only, or all from different components."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["a", "b", "size_a", "size_b"]
@@ -163,8 +164,9 @@ def _pairs(percent: int, all_pairs: bool):
             if all_pairs:
                 left, steps = np.arange(n), range(1, n)
             else:
-                start = np.flatnonzero(np.diff(shingle, prepend=shingle[0] - 1))
-                left, steps = np.repeat(start, np.diff(start, append=n)), [0]
+                start = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+                length = np.diff(start, append=n)
+                steps = range(min(PIVOTS, n))
             for step in steps:
                 if all_pairs:
                     left = left[left + step < n]
@@ -176,7 +178,8 @@ def _pairs(percent: int, all_pairs: bool):
                     a, b = left, left + step
                     apart = lists["component"][a] != lists["component"][b]
                 else:
-                    a, b = left, np.arange(n)
+                    pivot = length * (2 * step + 1) // (2 * PIVOTS)
+                    a, b = np.repeat(start + pivot, length), np.arange(n)
                     apart = a != b
                 needed = _overlap_needed(size[a].astype(np.int64), size[b], percent)
                 apart &= np.minimum(size[a] - place[a], size[b] - place[b]) >= needed
