@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from arenalake.llm import (
     bpe,
+    context_mixing,
     exact_dedup,
     near_duplicates,
     page_text,
     private_data,
     quality_vote,
+    repeated_text,
     source_mix,
     topk_search,
 )
@@ -109,3 +111,19 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     shingles are linked."""
     found = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document by word frequency and by the context
+    mixing model; a fifth of the documents is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = context_mixing.score_texts(docs, training_part(left_out=1))
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), *scored.columns[2:])
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    cut = repeated_text.remove_repeats(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
