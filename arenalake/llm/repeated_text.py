@@ -127,7 +127,7 @@ def remove_repeats(
         own, keys, place = (_joined(part[c], np.int64) for c in ("own", "key", "place"))
         sums = np.zeros((len(near), around + length + 1), np.uint64)
         np.cumsum(_SIGNS[near] * powers(128)[: around + length], axis=1, out=sums[:, 1:])
-        inverse, found = powers(128, True), []
+        inverse, covered = powers(128, True), np.zeros(len(near), np.int64)
         for back in range(around + 1):  # windows that begin so many bytes before the anchor
             fits = np.flatnonzero((before >= back) & (after >= around - back))
             start = around - back
@@ -136,14 +136,17 @@ def remove_repeats(
             window, at = window[order], fits[order]
             first = np.flatnonzero(np.append(True, window[1:] != window[:-1])) if len(at) else at
             earliest = np.repeat(keys[at[first]], np.diff(first, append=len(at)))
-            later = at[keys[at] > earliest]
-            found.append((own[later], place[later] - back))
-        owns, starts = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"own": owns, "start": starts.astype(np.int32)})
+            covered[at[keys[at] > earliest]] |= 1 << back
+        some = np.flatnonzero(covered)
+        return _packed(0, own[some] % chunks, {"own": own[some], "place": place[some], "covered": covered[some]}, ["own", "place", "covered"])
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        order = np.lexsort((repeats["start"].to_numpy(), repeats["own"].to_numpy()))
-        owns, starts = repeats["own"].to_numpy()[order], repeats["start"].to_numpy()[order].astype(np.int64)
+        owns, places, covered = (_joined(repeats[c], np.int64) for c in ("own", "place", "covered"))
+        bits = [np.flatnonzero(covered >> back & 1) for back in range(around + 1)]
+        starts = np.concatenate([places[at] - back for back, at in enumerate(bits)])
+        owns = owns[np.concatenate(bits)]
+        order = np.lexsort((starts, owns))
+        owns, starts = owns[order], starts[order]
         sizes, spans, kept = [], [], []
         for body_, own in zip(texts["text"].to_pylist(), texts["own"].to_pylist()):
             data = body_.encode()
@@ -168,6 +171,7 @@ def remove_repeats(
     repeats = saved(
         rows.groupBy("chunk").cogroup(again.groupBy("chunk"))
         .applyInArrow(surround, "chunk long, part long, around binary, room binary, own binary, key binary, place binary")
-        .groupBy("part").applyInArrow(compare, "own long, start int"))
-    return rows.groupBy("chunk").cogroup(repeats.withColumn("chunk", F.pmod("own", F.lit(chunks))).distinct().groupBy("chunk")).applyInArrow(
+        .groupBy("part").applyInArrow(compare, "chunk long, part long, own binary, place binary, covered binary")
+        .select(F.col("part").alias("chunk"), "own", "place", "covered"))
+    return rows.groupBy("chunk").cogroup(repeats.groupBy("chunk")).applyInArrow(
         cut, f"key {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary").withColumnRenamed("key", key)
