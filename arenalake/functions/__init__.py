@@ -4,6 +4,7 @@ inside whole-stage code generation."""
 from arenalake.functions.columns import (
     date_parts,
     epoch_seconds,
+    floor_time,
     landing_date,
     normalize_action,
     normalize_level,
@@ -15,6 +16,7 @@ from arenalake.functions.columns import (
 __all__ = [
     "date_parts",
     "epoch_seconds",
+    "floor_time",
     "landing_date",
     "normalize_action",
     "normalize_level",

@@ -41,6 +41,17 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_timestamp(_c(ts))
 
 
+def floor_time(ts: Column | str, unit: str) -> Column:
+    """The time without what is below its ``unit`` (``hour`` or ``minute``).
+
+    The result has no zone either and doesn't depend on the session's, unlike
+    that of ``date_trunc``, which moves times that the session's zone skips.
+    """
+    t = _c(ts)
+    minute = F.minute(t) if unit == "minute" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))
+
+
 def date_parts(ts: Column | str) -> list[Column]:
     """year, month, day of a timestamp as integers (null for a null time)."""
     t = _c(ts)

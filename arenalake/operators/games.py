@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from arenalake.functions import epoch_seconds, normalize_action
+from arenalake.functions import epoch_seconds, floor_time, normalize_action
 from arenalake.operators.metrics import player_game_totals
 from arenalake.operators.staging import distinct_payload
 
@@ -384,7 +384,7 @@ def game_concurrency(summary: DataFrame) -> DataFrame:
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
         & (F.col("end_time") >= F.col("start_time"))).select("start_time", "end_time")
     cover = g.select("start_time", "end_time", F.explode(F.sequence(
-        F.date_trunc("hour", "start_time"), F.date_trunc("hour", "end_time"),
+        floor_time("start_time", "hour"), floor_time("end_time", "hour"),
         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     per_hour = cover.groupBy("hour").agg(
         F.count(F.lit(1)).alias("games"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from arenalake.functions import floor_time
 from pyspark.sql import Window
 
 KEYS = ["topic", "partition"]
@@ -146,14 +148,15 @@ def consumer_lag(records: DataFrame, checkpoints: DataFrame, bucket_bits: int =
         F.when(F.col("last_offset") < F.col("prev_offset"), 1).otherwise(0)).over(
         by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))).checkpoint(eager=True)
     recs = records.groupBy(*KEYS, "offset").agg(F.min("timestamp").alias("timestamp"))
-    hour = F.date_trunc("hour", F.col("timestamp"))
+    hour = floor_time("timestamp", "hour")
     first_hour = recs.agg(F.min(hour).alias("h")).first().h
     # Each slab (prev_taken_at, taken_at] listed under every hour it covers,
     # so records find their slab by an equi-join on (topic, partition, hour).
-    start = F.coalesce(F.col("prev_taken_at"), F.lit(first_hour).cast("timestamp_ntz"))
+    # A snapshot older than every record covers its own hour only.
+    start = F.least(F.coalesce(F.col("prev_taken_at"), F.lit(first_hour).cast("timestamp_ntz")), F.col("taken_at"))
     slab_hours = snaps.select(
         *KEYS, "slab", "prev_taken_at", "taken_at",
-        F.explode(F.sequence(F.date_trunc("hour", start), F.date_trunc("hour", F.col("taken_at")),
+        F.explode(F.sequence(floor_time(start, "hour"), floor_time("taken_at", "hour"),
                              F.expr("INTERVAL 1 HOUR"))).alias("hour"),
     ).where(F.col("hour").isNotNull())
     placed = recs.withColumn("hour", hour).join(slab_hours, [*KEYS, "hour"], "inner").where(
@@ -260,7 +263,7 @@ def orphan_queue_records(log: DataFrame, records: DataFrame) -> DataFrame:
 def topic_throughput_minute(records: DataFrame) -> DataFrame:
     """Broker records and bytes per topic and minute of broker time."""
     recs = broker_records(records)
-    return recs.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute")).agg(
+    return recs.groupBy("topic", floor_time("timestamp", "minute").alias("minute")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("serialized_value_size"), F.lit(0)).cast("bigint").alias("value_bytes"),
         F.coalesce(F.sum(F.when(F.col("serialized_key_size") > 0, F.col("serialized_key_size"))), F.lit(0))

@@ -110,33 +110,38 @@ def full_refresh(landed: DataFrame, table: str, path: str, fmt: str = "parquet")
 
 def build_outputs(
     spark: SparkSession, lake: Lake, start: dt.date | str | None = None,
-    end: dt.date | str | None = None, margin_days: int = 1,
+    end: dt.date | str | None = None,
 ) -> dict[str, DataFrame]:
     """Build game_metrics and message_flow from the staged tables.
 
-    With a window, inputs are read with a margin on each side and only rows
-    whose event date lies in the window are written, so a game cut by the edge
-    keeps its full totals. Each output replaces only the dates it writes.
+    A window picks the games that start in it and the messages logged in it.
+    All their staged rows are read, whenever they landed, so totals are always
+    whole; exactly the window's dates are replaced. Without a window each output
+    replaces the dates it writes.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     window = start is not None and end is not None
+    staged = {t: read_staged(spark, lake, t) for t in STAGED_TABLES}
+    lobby, turns, logs = (staged[t] for t in ("lib_server_lobby", "lib_server_game", "log_meta"))
+    dates: list[tuple] = []
     if window:
         s, e = _date(start), _date(end)
-        lo, hi = s - dt.timedelta(days=margin_days), e + dt.timedelta(days=margin_days)
-        staged = {t: read_staged(spark, lake, t, lo, hi) for t in STAGED_TABLES}
-    else:
-        staged = {t: read_staged(spark, lake, t) for t in STAGED_TABLES}
+        dates = [(d.year, d.month, d.day) for d in day_range(s, e)]
+        inside = F.to_date("timestamp").between(F.lit(s), F.lit(e))
+        logs = logs.where(inside)
+        games = lobby.groupBy("game_token").agg(F.min("timestamp").alias("timestamp")).where(inside).select("game_token")
+        lobby, turns = (rows.join(games, "game_token", "left_semi") for rows in (lobby, turns))
     outputs = {
-        "game_metrics": metrics.game_metrics(staged["lib_server_lobby"], staged["lib_server_game"]),
-        "message_flow": flow.message_flow(staged["log_meta"], staged["buffer_meta"], staged["etl_meta"]),
+        "game_metrics": metrics.game_metrics(lobby, turns),
+        "message_flow": flow.message_flow(logs, staged["buffer_meta"], staged["etl_meta"]),
     }
-    if window:
-        outputs = {
-            k: v.where(_part_date().between(F.lit(s), F.lit(e))) for k, v in outputs.items()
-        }
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        done = [pool.submit(sinks.write_partitioned, df, lake.out(name), lake.fmt) for name, df in outputs.items()]
+        done = [
+            pool.submit(sinks.replace_partitions, df, lake.out(name), dates, lake.fmt) if window
+            else pool.submit(sinks.write_partitioned, df, lake.out(name), lake.fmt)
+            for name, df in outputs.items()
+        ]
     for fut in done:
         fut.result()
     return outputs

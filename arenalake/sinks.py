@@ -48,6 +48,27 @@ def write_partitioned(
     writer.save(path)
 
 
+def replace_partitions(
+    df: DataFrame, path: str, dates: list[tuple], fmt: str = "parquet", partition_columns: list[str] | None = None,
+    sort_within: list[str] | None = None,
+) -> None:
+    """Replace the partitions ``dates`` of a table with the rows of ``df``.
+
+    Dynamic overwrite leaves a partition as it was when no row belongs to it.
+    Here such a partition is emptied, so no stale row outlives its replacement.
+    """
+    parts = partition_columns or PARTITION_COLUMNS
+    spark = df.sparkSession
+    held = {tuple(r) for r in df.select(*parts).distinct().collect()}
+    write_partitioned(df, path, fmt, partition_columns=parts, sort_within=sort_within)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for date in dates:
+        folder = "/".join([path.rstrip("/"), *(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(parts, date))])
+        there = hadoop(folder)
+        if tuple(date) not in held and there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(there):
+            df.drop(*parts).limit(0).write.format(fmt).mode("overwrite").save(folder)
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -116,5 +137,5 @@ def replace_matching(
     for keys, on in matches:
         kept = kept.join(keys.select(*on).distinct(), on, "left_anti")
     rows = kept.select(*fresh.columns).unionByName(fresh).checkpoint(eager=True)
-    write_partitioned(rows, path, fmt, partition_columns=parts)
+    replace_partitions(rows, path, [tuple(r) for r in touched], fmt, parts)
     return [tuple(r) for r in touched]
