@@ -31,7 +31,7 @@ from arenalake.llm.words import mixed, word_hashes
 
 SLOTS = 1 << 20  # counters of shingle frequency, whatever the number of shingles
 PAGE = 1 << 8
-PIVOTS = 7  # sets of each list, spread over its sizes, that all others are compared with first
+PIVOTS = 15  # sets of each list, spread over its sizes, that all others are compared with first
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
