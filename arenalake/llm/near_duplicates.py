@@ -8,9 +8,12 @@ position, and whole stretches whose sizes or positions rule out enough overlap
 are skipped.
 
 Similar sets have similar answers, so they are not worked out one by one. First
-every set of a list is compared with a few pivots of that list only. The overlaps
-found join most near copies into components, and bound the overlap of any two
-sets that were compared with the same third. Only pairs from different
+every set of a list is compared with a few pivots of that list only: sets with the
+smallest hashes, so that lists of one group have the same pivots. The overlaps
+found join many near copies into components. They also show which sets lie at the
+heart of a group, being most like those they were compared with; these are the
+next pivots, for the sets of other components. All overlaps found bound that of
+any two sets that were compared with the same third. Only pairs from different
 components that these bounds don't settle are then compared in full. Work thus
 follows the number of documents, not the pairs within a group of near copies.
 
@@ -31,7 +34,9 @@ from arenalake.llm.words import mixed, word_hashes
 
 SLOTS = 1 << 20  # counters of shingle frequency, whatever the number of shingles
 PAGE = 1 << 8
-PIVOTS = 15  # sets of each list, spread over its sizes, that all others are compared with first
+PIVOTS = 8  # sets of each list that all others are compared with first, in each round
+ROUNDS = 2
+RUN = 1 << 20  # pairs looked at in one go
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -153,37 +158,57 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(columns[c][keep]) for c in names], names=names)
 
 
-def _pairs(percent: int, all_pairs: bool):
-    """Candidate pairs of each list: with its pivots only, or all from different components."""
+def _runs(shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list begins, and its length."""
+    start = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+    return start, np.diff(start, append=len(shingle))
+
+
+def _pivot_pairs(lists: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every entry with the entries of highest rank in its list."""
+    start, length = _runs(lists["shingle"])
+    ranked = np.lexsort((-lists["rank"], np.repeat(start, length)))
+    for step in range(PIVOTS):
+        long = length > step
+        if not long.any():
+            break
+        yield np.repeat(ranked[start[long] + step], length[long]), np.flatnonzero(np.repeat(long, length))
+
+
+def _other_pairs(lists: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every pair of a list, but for those within the list's largest component."""
+    start, length = _runs(lists["shingle"])
+    which = np.repeat(np.arange(len(start)), length)
+    order = np.lexsort((lists["component"], which))
+    first = np.flatnonzero(np.append(True, (np.diff(which[order]) != 0) | (np.diff(lists["component"][order]) != 0)))
+    held = np.diff(first, append=len(order))
+    by_size = np.lexsort((held, which[order[first]]))
+    largest = by_size[np.flatnonzero(np.diff(which[order[first]][by_size], append=-1))]
+    outside = np.flatnonzero(lists["component"] != lists["component"][order[first[largest]]][which])
+    reach = np.cumsum(length[which[outside]])
+    done = 0
+    while done < len(outside):
+        upto = max(done + 1, int(np.searchsorted(reach, (reach[done - 1] if done else 0) + RUN, "right")))
+        some = outside[done:upto]
+        n = length[which[some]]
+        yield np.repeat(some, n), np.arange(n.sum()) + np.repeat(start[which[some]] - np.cumsum(n) + n, n)
+        done = upto
+
+
+def _pairs(percent: int, choose):
+    """Those of the chosen pairs whose components differ and whose sizes and places allow a link."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["a", "b", "size_a", "size_b"]
         for lists in _lists(batches):
-            shingle, size, own, place = (lists[c] for c in ("shingle", "size", "set", "place"))
-            n = len(shingle)
-            if all_pairs:
-                left, steps = np.arange(n), range(1, n)
-            else:
-                start = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
-                length = np.diff(start, append=n)
-                steps = range(min(PIVOTS, n))
-            for step in steps:
-                if all_pairs:
-                    left = left[left + step < n]
-                    left = left[shingle[left + step] == shingle[left]]
-                    # Lists are in order of size: once the other set is too large, so is every later one.
-                    left = left[100 * size[left].astype(np.int64) >= percent * size[left + step].astype(np.int64)]
-                    if not len(left):
-                        break
-                    a, b = left, left + step
-                    apart = lists["component"][a] != lists["component"][b]
-                else:
-                    pivot = length * (2 * step + 1) // (2 * PIVOTS)
-                    a, b = np.repeat(start + pivot, length), np.arange(n)
-                    apart = a != b
-                needed = _overlap_needed(size[a].astype(np.int64), size[b], percent)
-                apart &= np.minimum(size[a] - place[a], size[b] - place[b]) >= needed
+            size, own, place, component = (lists[c] for c in ("size", "set", "place", "component"))
+            for a, b in choose(lists):
+                apart = component[a] != component[b]
                 a, b = a[apart], b[apart]
+                needed = _overlap_needed(size[a].astype(np.int64), size[b], percent)
+                # The smaller set must hold the whole overlap, so this also checks the sizes.
+                enough = np.minimum(size[a] - place[a], size[b] - place[b]) >= needed
+                a, b = a[enough], b[enough]
                 swap = own[a] > own[b]
                 a, b = np.where(swap, b, a), np.where(swap, a, b)
                 if len(a):
@@ -193,23 +218,26 @@ def _pairs(percent: int, all_pairs: bool):
 
 
 def _overlaps(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) -> DataFrame:
-    """``a, b, overlap, linked`` for every pair, by comparing the two whole sets."""
+    """``a, b, overlap, likeness, linked`` for every pair, by comparing the two whole sets."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 2, 1 << 20):
-                overlap, linked = [], []
+                overlap, likeness, linked = [], [], []
                 for x, y in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)):
                     common = len(np.intersect1d(x, y, assume_unique=True))
                     overlap.append(common)
+                    likeness.append(common / (len(x) + len(y) - common))
                     linked.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(overlap, pa.int32()), pa.array(linked, pa.bool_())],
-                    names=["a", "b", "overlap", "linked"])
+                    [batch.column(0), batch.column(1), pa.array(overlap, pa.int32()), pa.array(likeness, pa.float64()),
+                     pa.array(linked, pa.bool_())],
+                    names=["a", "b", "overlap", "likeness", "linked"])
 
     both = (pairs.select("a", "b").join(bodies.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
             .join(bodies.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b"))
-    return saved(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, overlap int, linked boolean"))
+    return saved(both.select("a", "b", "text_a", "text_b").mapInArrow(
+        compare, "a long, b long, overlap int, likeness double, linked boolean"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -278,23 +306,25 @@ def near_duplicates(
     schema = "shingle long, size int, set long, place int"
     shared = saved(entries.mapInArrow(_shared, schema))
 
-    lists = shared.repartition("shingle").sortWithinPartitions("shingle", "size", "set")
     bodies = _bodies(rows, shared.select("set").distinct(), width)
 
     def compared(pairs: DataFrame) -> DataFrame:
         return _overlaps(saved(pairs.distinct()), bodies, width, percent)
 
-    pair = "a long, b long, size_a int, size_b int"
-    near = compared(lists.mapInArrow(_pairs(percent, all_pairs=False), pair))
-    joined = saved(components(near.where("linked")))
-
-    apart = (
-        shared.join(joined.withColumnRenamed("node", "set"), "set", "left")
-        .withColumn("component", F.coalesce("component", "set"))
-        .repartition("shingle").sortWithinPartitions("shingle", "size", "set")
-        .mapInArrow(_pairs(percent, all_pairs=True), pair)
-    )
-    far = compared(_unsettled(saved(apart.distinct()), near, percent))
+    def candidates(places: DataFrame, choose) -> DataFrame:
+        return (places.repartition("shingle").sortWithinPartitions("shingle", "size", "set")
+                .mapInArrow(_pairs(percent, choose), "a long, b long, size_a int, size_b int"))
+
+    places = shared.withColumns({"component": F.col("set"), "rank": F.col("set").cast("double")})
+    near = None
+    for _ in range(ROUNDS):
+        pairs = candidates(places, _pivot_pairs)
+        near = compared(pairs) if near is None else near.union(compared(pairs.join(near.select("a", "b"), ["a", "b"], "left_anti")))
+        ranks = near.select(F.explode(F.array("a", "b")).alias("set"), "likeness").groupBy("set").agg(F.avg("likeness").alias("rank"))
+        joined = components(near.where("linked")).withColumnRenamed("node", "set")
+        places = (shared.join(saved(ranks.join(joined, "set", "left")), "set", "left")
+                  .withColumns({"component": F.coalesce("component", "set"), "rank": F.coalesce("rank", F.lit(0.0))}))
+    far = compared(_unsettled(saved(candidates(places, _other_pairs).distinct()), near, percent))
     links = near.where("linked").union(far.where("linked"))
     linked = components(links).withColumnRenamed("node", "set")
 
