@@ -261,11 +261,14 @@ def components(edges: DataFrame) -> DataFrame:
             out = out.union(least.select("node", "least"))
         return out.where("a != b").distinct()
 
+    def summary(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+
     now = saved(edges.select("a", "b").where("a != b").distinct())
-    mark = None
+    mark = summary(now)
     while True:
         now = saved(tied(saved(tied(now, True)), False))
-        seen = tuple(now.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+        seen = summary(now)
         if seen == mark:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
         mark = seen
@@ -316,17 +319,19 @@ def near_duplicates(
                 .mapInArrow(_pairs(percent, choose), "a long, b long, size_a int, size_b int"))
 
     places = shared.withColumns({"component": F.col("set"), "rank": F.col("set").cast("double")})
-    near = None
+    near = joined = None
     for _ in range(ROUNDS):
         pairs = candidates(places, _pivot_pairs)
-        near = compared(pairs) if near is None else near.union(compared(pairs.join(near.select("a", "b"), ["a", "b"], "left_anti")))
+        fresh = compared(pairs if near is None else pairs.join(near.select("a", "b"), ["a", "b"], "left_anti"))
+        near = fresh if near is None else near.union(fresh)
         ranks = near.select(F.explode(F.array("a", "b")).alias("set"), "likeness").groupBy("set").agg(F.avg("likeness").alias("rank"))
-        joined = components(near.where("linked")).withColumnRenamed("node", "set")
-        places = (shared.join(saved(ranks.join(joined, "set", "left")), "set", "left")
+        # Components known already stand for the links that made them.
+        links = fresh.where("linked").select("a", "b")
+        joined = components(links if joined is None else links.union(joined))
+        places = (shared.join(saved(ranks.join(joined.withColumnRenamed("node", "set"), "set", "left")), "set", "left")
                   .withColumns({"component": F.coalesce("component", "set"), "rank": F.coalesce("rank", F.lit(0.0))}))
     far = compared(_unsettled(saved(candidates(places, _other_pairs).distinct()), near, percent))
-    links = near.where("linked").union(far.where("linked"))
-    linked = components(links).withColumnRenamed("node", "set")
+    linked = components(far.where("linked").select("a", "b").union(joined)).withColumnRenamed("node", "set")
 
     classes = measured.where("set is not null").groupBy("set").agg(F.min("key").alias("least"))
     named = saved(classes.join(linked, "set", "left").withColumn("component", F.coalesce("component", "set")))
