@@ -23,6 +23,7 @@ Shingles and sets are known by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -240,38 +241,52 @@ def _overlaps(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) ->
         compare, "a long, b long, overlap int, likeness double, linked boolean"))
 
 
+def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the edges with the smallest node that they lead it to, if that is another one."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, other = at[: len(a)], at[len(a):]
+    root = np.arange(len(nodes))
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]
+
+
+def _tied(edges: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that link the same nodes, a > b, with each task's edges made into stars."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if held and (batch is None or sum(map(len, held)) >= RUN):
+                table = pa.Table.from_batches(held)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in _stars(table["a"].to_numpy(), table["b"].to_numpy())], names=["a", "b"])
+                held = []
+            held.append(batch)
+
+    return edges.select("a", "b").mapInArrow(tie, "a long, b long")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` (its smallest node) of every node of the edges ``a, b``.
 
-    Every round ties each node's larger neighbours, then its smaller ones, to the
-    smallest node known nearby, so the number of rounds follows the logarithm of
-    the longest chain. Rounds go on until nothing changes.
+    Each step ties both ends of every edge to the smallest node next to one of
+    them, first the larger end and then the smaller, so the number of steps follows
+    the logarithm of the longest chain. Steps go on until each node has one node to
+    follow, which follows none.
     """
-
-    def tied(pairs: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            near = pairs.union(pairs.select("b", "a"))
-        else:
-            near = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        near = near.toDF("node", "other")
-        least = near.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("least"))
-        every = near.join(saved(least), "node")
-        out = every.where(F.col("other") > F.col("node") if larger else F.lit(True)).select(F.col("other").alias("a"), F.col("least").alias("b"))
-        if not larger:
-            out = out.union(least.select("node", "least"))
-        return out.where("a != b").distinct()
-
-    def summary(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
-
-    now = saved(edges.select("a", "b").where("a != b").distinct())
-    mark = summary(now)
-    while True:
-        now = saved(tied(saved(tied(now, True)), False))
-        seen = summary(now)
-        if seen == mark:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
-        mark = seen
+    now = saved(_tied(edges))
+    for end in cycle("ab"):
+        least = saved(now.union(now.select("b", "b")).toDF("node", "next").groupBy("node")
+                      .agg(F.min("next").alias("component"), F.max("next").alias("most")))
+        if not least.where("component != most").agg(F.count("*")).first()[0]:
+            return least.drop("most")
+        near = now.join(least.withColumnRenamed("node", end), end)
+        now = saved(_tied(near.select(F.explode(F.array("a", "b")).alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicates(

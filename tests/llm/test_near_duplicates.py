@@ -59,6 +59,11 @@ def test_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_components_without_edges(spark):
+    assert near.components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert near.components(spark.createDataFrame([(3, 3)], "a long, b long")).count() == 0
+
+
 def test_components_of_long_chains(spark):
     rng = random.Random(5)
     names = rng.sample(range(10_000), 300)
