@@ -10,7 +10,7 @@ _DAY_FOLDERS = r"(\d{4})/(\d{1,2})/(\d{1,2})/[^/]*$"
 
 # Accepted text forms of a timestamp in raw files: date and time with 1 to 6
 # fraction digits, date and time, or a bare date (midnight).
-TIMESTAMP_FORMATS = ("yyyy-M-d'T'H:m:s.SSSSSS", "yyyy-M-d'T'H:m:s", "yyyy-M-d")
+_TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}(T\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?)?\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -65,23 +65,27 @@ def date_parts(ts: Column | str) -> list[Column]:
 def parse_lake_timestamp(text: Column | str) -> Column:
     """Parse timestamp text in one of the three accepted forms, on a real
     calendar date; anything else (space separator, zone suffix, seven fraction
-    digits, Feb 30, empty text) gives null."""
+    digits, Feb 30, empty text) gives null. No zone takes part."""
     t = _c(text)
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in TIMESTAMP_FORMATS])
-    return parsed.cast("timestamp_ntz")
+    return F.when(t.rlike(_TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
+
+
+def _trimmed(text: Column | str) -> Column:
+    """The text without white space (tabs and line ends too) at either end."""
+    return F.regexp_replace(_c(text), r"^\s+|\s+\z", "")
 
 
 def normalize_level(level: Column | str) -> Column:
     """Log level trimmed and upper-cased, WARN spelled WARNING, null as UNKNOWN."""
-    lv = F.upper(F.trim(_c(level)))
+    lv = F.upper(_trimmed(level))
     return F.when(lv.isNull(), F.lit("UNKNOWN")).when(lv == "WARN", F.lit("WARNING")).otherwise(lv)
 
 
 def normalize_action(action: Column | str) -> Column:
     """Turn action trimmed and lower-cased, null as 'unknown'."""
-    return F.coalesce(F.lower(F.trim(_c(action))), F.lit("unknown"))
+    return F.coalesce(F.lower(_trimmed(action)), F.lit("unknown"))
 
 
 def normalize_mode(mode: Column | str) -> Column:
     """Loader mode trimmed and lower-cased."""
-    return F.lower(F.trim(_c(mode)))
+    return F.lower(_trimmed(mode))

@@ -172,27 +172,32 @@ def compact_partitions(
     spark: SparkSession, path: str, schema, max_records_per_file: int = 1_000_000,
     fmt: str = "parquet",
 ) -> list[tuple[int, int, int]]:
-    """Rewrite the partitions of a date-partitioned table that hold more than
-    one file into few files of at most ``max_records_per_file`` rows.
+    """Rewrite the partitions of a date-partitioned table whose files are less
+    than half full on average into files of at most ``max_records_per_file`` rows.
 
-    Partitions already in one file are left untouched. The rows to rewrite are
+    Partitions in one file are left untouched. The rows of each other one are
+    dealt evenly to files that are to be four fifths full, whichever task writes
+    them, so a second run finds nothing to do. The rows to rewrite are
     first saved by a reliable checkpoint, so the rewrite does not read the
     files it replaces; dynamic overwrite then swaps each partition as a whole.
     Returns the rewritten partitions.
     """
+    parts = contracts.PARTITION_COLUMNS
     table = read_optional(spark, path, schema, fmt)
-    files = table.select("year", "month", "day", F.col("_metadata.file_path").alias("f"))
-    layout = files.groupBy("year", "month", "day").agg(
+    layout = table.select(*parts, F.col("_metadata.file_path").alias("f")).groupBy(*parts).agg(
         F.count_distinct("f").alias("files"), F.count(F.lit(1)).alias("rows"))
     fragmented = layout.where(
-        (F.col("files") > 1) & (F.col("files") > F.ceil(F.col("rows") / F.lit(max_records_per_file))))
-    targets = [(r.year, r.month, r.day) for r in fragmented.select("year", "month", "day").collect()]
-    if not targets:
+        (F.col("files") > 1) & (F.col("files") > F.ceil(2 * F.col("rows") / F.lit(max_records_per_file)))
+    ).select(*parts, F.ceil(1.25 * F.col("rows") / F.lit(max_records_per_file)).alias("_pieces")).collect()
+    if not fragmented:
         return []
-    keys = spark.createDataFrame(targets, "year int, month int, day int")
-    rows = table.join(F.broadcast(keys), ["year", "month", "day"], "left_semi").checkpoint(eager=True)
-    sinks.write_partitioned(rows, path, fmt, max_records_per_file=max_records_per_file)
-    return targets
+    keys = spark.createDataFrame(fragmented, "year int, month int, day int, _pieces long")
+    rows = table.join(F.broadcast(keys), parts).checkpoint(eager=True)
+    dealt = rows.withColumn("_piece", F.monotonically_increasing_id() % F.col("_pieces")).repartition(*parts, "_piece")
+    (dealt.select(*table.columns).write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", str(max_records_per_file))
+     .partitionBy(*parts).save(path))
+    return [(r.year, r.month, r.day) for r in fragmented]
 
 
 def daily_refresh(

@@ -37,6 +37,19 @@ def test_only_fragmented_partitions_are_rewritten(spark, scratch):
     assert jobs.compact_partitions(spark, path, schema, max_records_per_file=100) == []
 
 
+def test_a_partition_of_many_files_settles_after_one_run(spark, scratch):
+    from pyspark.sql import types as T
+    schema, path = T.StructType.fromDDL(SCHEMA), f"{scratch}/t"
+    rows = spark.createDataFrame([(f"v{i % 400}", 2024, 1, 1 + i % 2) for i in range(1000)], SCHEMA)
+    rows.repartition(20).write.partitionBy("year", "month", "day").parquet(path)
+    assert len(jobs.compact_partitions(spark, path, schema, max_records_per_file=100)) == 2
+    after = _files(spark, path)
+    assert all(5 <= len(files) <= 10 for files in after.values())
+    assert jobs.compact_partitions(spark, path, schema, max_records_per_file=100) == []
+    assert _files(spark, path) == after
+    assert sorted(spark.read.schema(SCHEMA).parquet(path).collect()) == sorted(rows.collect())
+
+
 def test_republishing_replaces_the_catalog_table(spark, scratch):
     df1 = spark.createDataFrame([("a", 2024, 1, 1)], SCHEMA)
     df2 = spark.createDataFrame([("b", 2024, 1, 2), ("c", 2024, 1, 2)], SCHEMA)

@@ -35,7 +35,7 @@ def test_table_from_path(spark):
 
 
 def test_label_normalization(spark):
-    df = spark.createDataFrame([(" Attack", "Info ", " Stream "), ("MISS", "WARN", "batch"), (None, None, None)],
+    df = spark.createDataFrame([("\t Attack\n", "Info ", " Stream "),("MISS", "WARN", "batch"), (None, None, None)],
                                "a string, l string, m string")
     got = df.select(normalize_action("a").alias("a"), normalize_level("l").alias("l"),
                     normalize_mode("m").alias("m")).collect()
