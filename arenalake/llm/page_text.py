@@ -34,66 +34,160 @@ BLOCKS = {
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words that, in an element's class, id or role, mark it as no part of the text.
-ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notices?|newsletter|subscribe|popup"
-    r"|modal|sidebar|comments?|replies|share|social|related|nav|navbar|navigation|menu|breadcrumbs?|footer|search"
-    r"|contentinfo|complementary)(?:$|[\s_-])", re.I)
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Whole names that, as an element's class, id or role, mark it as no part of the text.
+ASIDE = frozenset("""
+    ad ads advert adverts advertisement advertisements ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle sponsored
+    sponsored-content promo banner cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice consent notice notices
+    newsletter newsletter-signup subscribe popup modal sidebar comment comments comment-list comments-area comments-section replies
+    share share-bar share-buttons social social-links social-share related related-articles related-links related-posts nav navbar
+    navigation menu breadcrumb breadcrumbs footer site-footer page-footer search search-form contentinfo complementary
+""".split())
+LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+REGIONS = ("article", "main")
+# What an element's start tag ends (the outermost of these), unless it stands in a newer one of the second group.
+CELLS = ("td", "th", "caption")
+ROWS = (*CELLS, "tr")
+TABLE_PARTS = (*ROWS, "tbody", "thead", "tfoot")
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu", "table", *REGIONS)),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table", *REGIONS))),
+    **dict.fromkeys(("td", "th"), (CELLS, ("table",))),
+    "tr": (ROWS, ("table",)),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (TABLE_PARTS, ("table",))),
+}
+PARAGRAPH = (("p",), ("button", "iframe", "noscript", "select", "svg", "template"))
+FENCES = ("table", *CELLS, *REGIONS)  # an end tag inside them ends nothing outside
 
 
-def blocks_of(page: str) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the text blocks of it (or of the
-    whole body), character references decoded and white space made uniform."""
+class _Open:
+    """The elements open at one place of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.sides: list[int] = []  # those that are no part of the text, as indices
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def last(self, names: tuple[str, ...]) -> int:
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
+
+    def start(self, name: str, side: bool) -> None:
+        at = len(self.names)
+        self.names.append(name)
+        self.places.setdefault(name, []).append(at)
+        if side:
+            self.sides.append(at)
+        if name in BLOCKS or name in DROPPED:
+            self.blocks.append(at)
+
+    def cut(self, at: int) -> None:
+        while len(self.names) > at:
+            self.places[self.names.pop()].pop()
+        for some in (self.sides, self.blocks):
+            while some and some[-1] >= at:
+                some.pop()
+
+    def make_room(self, name: str) -> None:
+        """End what HTML ends where an element of this name starts."""
+        if self.places.get("p") and (name in BLOCKS or name in DROPPED) and name not in PARAGRAPH[1]:
+            self._end_any(*PARAGRAPH)
+        if name in ENDS:
+            self._end_any(*ENDS[name])
+
+    def _end_any(self, names: tuple[str, ...], within: tuple[str, ...]) -> None:
+        fence = self.last(within)
+        ended = [self.places[n][-1] for n in names if self.places.get(n) and self.places[n][-1] > fence]
+        if ended:
+            self.cut(min(ended))
+
+    def end(self, name: str) -> None:
+        """End the newest element of this name, with all in it, if the end tag can reach it."""
+        at = self.last((name,))
+        if name in REGIONS or name == "table":
+            fence = -1
+        elif name in BLOCKS or name in DROPPED:
+            fence = self.last(("table",) if name in TABLE_PARTS else FENCES)
+        else:
+            fence = self.blocks[-1] if self.blocks else -1
+        if at > fence:
+            self.cut(at)
+
+
+def _read(page: str, kept: set[int]) -> tuple[dict[str, list[str]], set[str], set[int]]:
+    """The blocks of each region and of the whole body (""), the regions that the
+    text has, and where the dropped elements start that hold a region. Those in
+    ``kept`` are not dropped."""
     found: dict[str, list[str]] = {"article": [], "main": [], "": []}
-    depth = {"article": 0, "main": 0}
     seen: set[str] = set()
-    skipped, inner = "", 0  # the dropped element we are in, and how deeply it nests in itself
-    text: list[str] = []
+    holders: set[int] = set()
+    starts: list[int] = []  # of the dropped elements that are open
+    now, text = _Open(), []
 
     def close() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block:
-            for region in ("article", "main"):
-                if depth[region]:
+            for region in REGIONS:
+                if now.places.get(region):
                     found[region].append(block)
             found[""].append(block)
 
     at = 0
     for tag in TOKEN.finditer(page):
-        if not skipped and tag.start() > at:
+        if not now.sides and tag.start() > at:
             text.append(page[at: tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
-        if not name:
-            continue
-        closing = bool(tag[2])
-        if skipped:
-            if name == skipped:
-                inner += -1 if closing else 1
-                skipped = skipped if inner else ""
+        if not name or name in ("html", "body"):
             continue
         if name in BLOCKS or name in DROPPED:
             close()
-        elif name == "br":
+        elif name == "br" and not now.sides:
             text.append(" ")
-        if closing:
-            if name in depth and depth[name]:
-                depth[name] -= 1
-        elif name not in VOID and name not in ("html", "body", "article", "main") and (
-            name in DROPPED or name == "header" and not depth["article"] + depth["main"]
-            or any(ASIDE.search(a or b or c) for a, b, c in LABEL.findall(tag[4]))
-        ):
+        if tag[2]:
+            now.end(name)
+            continue
+        now.make_room(name)
+        if name in VOID:
+            continue
+        side = name not in REGIONS and tag.start() not in kept and (
+            name in DROPPED or name == "header" and now.last(REGIONS) < 0
+            or name not in HEADINGS and any(
+                label.replace("_", "-") in ASIDE for values in LABEL.findall(tag[4]) for label in "".join(values).lower().split()))
+        if side:
             close()
-            skipped, inner = name, 1
-        elif name in depth:
-            depth[name] += 1
-            seen.add(name)
-    if not skipped:
+        del starts[len(now.sides):]
+        if name in REGIONS:
+            if not now.sides:
+                seen.add(name)
+            # An article in a sidebar or menu is a teaser, but no page has its main part there.
+            holders.update(start for i, start in zip(now.sides, starts)
+                           if name == "main" or now.names[i] == "form" or now.names[i] not in DROPPED)
+        now.start(name, side)
+        if side:
+            starts.append(tag.start())
+    if not now.sides:
         text.append(page[at:])
         close()
-    for region in ("article", "main"):
+    return found, seen, holders
+
+
+def blocks_of(page: str) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the text blocks of it (or of the
+    whole body), character references decoded and white space made uniform.
+
+    An element that looks like no part of the text stays if it holds the page's
+    only article or its main part: then it is the frame of the page."""
+    found, seen, holders = _read(page, set())
+    if holders and "article" not in seen:
+        whole, regions, _ = _read(page, holders)
+        if "main" in seen:
+            return True, whole["main"]
+        region = next(r for r in REGIONS if r in regions)
+        if "main" in regions or sum(map(len, whole[region])) >= sum(map(len, found[""])):
+            return True, whole[region]
+    for region in REGIONS:
         if region in seen:
             return True, found[region]
     return False, found[""]

@@ -19,6 +19,26 @@ def test_article_without_its_surroundings(spark):
     assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_only_side_matter_is_dropped_from_an_article():
+    # Made-up pages, with end tags left out where HTML allows it.
+    cases = {
+        "<div class='page has-sidebar'><article><h2 id=related-work>Related work</h2><p>a</article></div>": ["Related work", "a"],
+        "<article><h2 id=related>Related</h2><p class=ad>buy<p>a<p class='x ad'>buy <b>now<div>b</div></article>": ["Related", "a", "b"],
+        "<article><ul><li class=share>send<ul><li>x</ul>it<li>a</ul><p>b</article>": ["a", "b"],
+        "<article><ul><li>a<li class=share>send</ul>b</article>": ["a", "b"],
+        "<article><table><tr><td class=ad>buy<td>a<tr class=promo><td>buy<tr><td>b</table>c</article>": ["a", "b", "c"],
+        "<article><dl><dt class=ad>buy<dd>a</dl><span class=ad>x<span>y</span>z</span>b</article>": ["a", "b"],
+        "<article><div><div class=ad>never closed<p>buy</article><p>c": [],
+        "<article><div>a<span class=ad>never closed</div>b</div>c</article><p>d": ["a", "b", "c"],
+        "<form id=all><nav>menu</nav><div class=sidebar><main><p>a</main></div></form>": ["a"],
+        "<main>a<form><article>b</article></form></main>": ["a", "b"],
+        "<article>a</article><div class=related><article>teaser</article></div>": ["a"],
+    }
+    for page, blocks in cases.items():
+        assert page_text.blocks_of(page) == (True, blocks), page
+    assert page_text.blocks_of("<p>a longer text<div class=related><article>teaser</article></div>") == (False, ["a longer text"])
+
+
 def test_pages_without_an_article_lose_what_others_of_the_host_repeat(spark):
     frame = "<body><div>Welcome to the site of all the good things we sell</div><div>{}</div><div>Write to us at any time of the day or night</div>"
     pages = [(i, f"https://shop.example/{i}", frame.format(f"page {i} says what no other page says {i}")) for i in range(20)]
