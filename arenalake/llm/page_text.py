@@ -3,10 +3,11 @@
 Markup settles most of it: scripts, styles, forms, menus, footers, sidebars and
 elements whose class, id or role names them as adverts, notices or comments go,
 and the text of a page's article (or ``main``) stays whole. Pages that mark no
-article are compared with others of their host: the word streams of a group of
-pages are put together and their suffixes sorted, so that long runs of words
-found on more than one page lie side by side. Those runs are boilerplate; what
-only one page says is its text.
+article are compared with all others of their host: the word streams of a group
+of pages are put together and their suffixes sorted, so that long runs of words
+found on more than one page lie side by side. Runs that several groups have are
+found by their hashes. All those runs are boilerplate; what only one page says
+is its text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.llm.frames import saved, slices
+from arenalake.llm.words import mixed, powers
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:</\1\s*>|\Z)"
@@ -229,19 +232,48 @@ def _unique_words(words: list[str], covered: np.ndarray, run: int) -> Iterator[s
             yield from words[a:b]
 
 
+def _words(pages: pa.Table) -> tuple[list[list[list[str]]], list[str], np.ndarray]:
+    """The words of each block of each page, all of them in a row, and their pages' indices."""
+    split = [[block.split() for block in page] for page in pages["blocks"].to_pylist()]
+    words = [w for page in split for block in page for w in block]
+    return split, words, np.repeat(np.arange(len(split)), [sum(map(len, page)) for page in split])
+
+
+def run_hashes(words: list[str], page: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of ``run`` words within a page begin, and the hash of each."""
+    n = max(0, len(words) - run + 1)
+    own = {w: int.from_bytes(blake2b(w.encode(), digest_size=8).digest(), "little") for w in set(words)}
+    hashes, total = np.array([own[w] for w in words], np.uint64), np.zeros(n, np.uint64)
+    for i, power in enumerate(powers(run)):
+        total += hashes[i: i + n] * power
+    begins = np.flatnonzero(page[:n] == page[len(page) - n:])
+    return begins, mixed(total[begins]).view(np.int64)
+
+
+def _distinct_runs(run: int):
+    def distinct(pages: pa.Table) -> pa.Table:
+        _, words, owner = _words(pages)
+        hashes = np.unique(run_hashes(words, owner, run)[1])
+        return pa.table({"host": pa.array([pages["host"][0].as_py()] * len(hashes), pa.string()),
+                         "part": pa.array([pages["part"][0].as_py()] * len(hashes), pa.int64()), "run": hashes})
+
+    return distinct
+
+
 def _unique_text(run: int):
-    def keep(pages: pa.Table) -> pa.Table:
-        blocks = pages["blocks"].to_pylist()
-        words = [w for page in blocks for block in page for w in block.split()]
-        lengths = [[len(b.split()) for b in page] for page in blocks]
-        owner = np.repeat(np.arange(len(blocks)), [sum(x) for x in lengths])
+    def keep(pages: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        split, words, owner = _words(pages)
         codes = np.unique(np.array(words, object), return_inverse=True)[1] if words else np.empty(0, np.int64)
         covered, at, texts = repeated_runs(codes, owner, run), 0, []
-        for page in lengths:
+        if len(elsewhere):
+            begins, hashes = run_hashes(words, owner, run)
+            for begin in begins[np.isin(hashes, elsewhere["run"].to_numpy())]:
+                covered[begin: begin + run] = True
+        for page in split:
             kept = []
-            for n in page:
-                left = " ".join(_unique_words(words[at: at + n], covered[at: at + n], run))
-                at += n
+            for block in page:
+                left = " ".join(_unique_words(block, covered[at: at + len(block)], run))
+                at += len(block)
                 if left:
                     kept.append(left)
             texts.append("\n\n".join(kept))
@@ -258,8 +290,9 @@ def main_text(
 
     A null or empty page gives an empty text, and so does one without any
     text. Rows are never merged, whatever repeats; other columns are ignored.
-    Pages that mark no article are compared in groups of about ``group_pages``
-    of one host, so a host holding most pages is spread over many tasks.
+    Pages that mark no article are read in groups of about ``group_pages`` of one
+    host, so a host holding most pages is spread over many tasks; what repeats
+    is told over the whole host, however many groups it has.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +312,12 @@ def main_text(
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     others = read_pages.where(~F.col("marked")).withColumn("host", host)
     sizes = saved(others.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")))
-    grouped = others.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups"))
-    unique = grouped.select("page_id", "url", "blocks", "host", "part").groupBy("host", "part").applyInArrow(
+    grouped = saved(
+        others.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups"))
+        .select("page_id", "url", "blocks", "host", "part", "groups"))
+    # A page is in one group only, so a run that two groups have is on two pages.
+    runs = saved(grouped.where("groups > 1").groupBy("host", "part").applyInArrow(_distinct_runs(run), "host string, part long, run long"))
+    several = runs.groupBy("host", "run").agg(F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    unique = grouped.groupBy("host", "part").cogroup(runs.join(several, ["host", "run"]).groupBy("host", "part")).applyInArrow(
         _unique_text(run), f"page_id {kind}, url string, text string")
     return marked.unionByName(unique)

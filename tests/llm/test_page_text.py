@@ -49,6 +49,16 @@ def test_pages_without_an_article_lose_what_others_of_the_host_repeat(spark):
     assert got[99].startswith("Welcome") and "only one" in got[99]
 
 
+def test_repeats_are_found_over_the_whole_host(spark):
+    notice = "this shop is closed on all public holidays of the year"
+    pages = [(i, f"https://shop.example/{i}", f"<p>only page {i} says {i}<p>{notice if i in (3, 40, 77) else i}") for i in range(80)]
+    pages.append((99, "https://alone.example/", f"<p>{notice}"))
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_text(docs, group_pages=2).collect()}
+    assert len(got) == 81 and got[99] == notice
+    assert all(got[i] == f"only page {i} says {i}" for i in (3, 40, 77))
+
+
 def test_repeated_runs_equal_brute_force():
     rng = np.random.default_rng(4)
     for _ in range(60):
