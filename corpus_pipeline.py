@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.llm import bpe, exact_dedup, near_duplicates, quality_vote, source_mix
@@ -43,9 +43,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return source_mix.interleave(docs, source_mix.tempered_weights(docs)).select(*docs.columns)
 
 
+def place_in_table() -> Column:
+    """Where a row stands in a written table: by file number, then by row. Spark
+    itself reads large files first, whatever their numbers."""
+    name = F.col("_metadata.file_name")
+    part, piece = (F.regexp_extract(name, p, 1).try_cast("long") for p in (r"^part-(\d+)", r"-c(\d+)\."))
+    return (F.shiftleft(F.coalesce(part, F.lit(0)), 42) + F.shiftleft(F.coalesce(piece, F.lit(0)), 32)
+            + F.col("_metadata.row_index"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids, and the text they decode to."""
-    return bpe.encode_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Every document's token ids, and the text they decode to, in the order in which
+    the documents were written; ``position`` grows in that order."""
+    key = F.struct(place_in_table().alias("position"), "doc_id").alias("key")
+    rows = docs.select(key, "text").orderBy("key.position")
+    coded = bpe.encode_decode(rows, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), key="key")
+    return coded.select("key.doc_id", "ids", "decoded", "key.position")
 
 
 STAGES = [

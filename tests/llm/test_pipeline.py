@@ -40,6 +40,21 @@ def test_stages_take_effect_one_after_another(spark, tables):
     assert coded.count() == 122 and coded.where("size(ids) = 0").count() == 1
 
 
+def test_tokens_keep_the_order_of_the_mix(spark, scratch):
+    # Later files are larger, so Spark reads them first.
+    docs = spark.createDataFrame([(i, f"{i} " * (1 + i * i)) for i in range(60)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = pipeline.saved(docs.orderBy("doc_id"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(written.inputFiles()) > 1 and [r.doc_id for r in written.collect()] != list(range(60))
+    coded = pipeline.encode(spark, written, scratch)
+    assert [r.doc_id for r in coded.collect()] == list(range(60))
+    again = pipeline.saved(coded).orderBy("position").collect()
+    assert [r.doc_id for r in again] == list(range(60)) and len({r.position for r in again}) == 60
+
+
 def test_stages_take_an_empty_table(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     assert all(stage(spark, docs, tables).count() == 0 for _, stage in pipeline.STAGES)
