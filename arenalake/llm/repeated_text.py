@@ -6,7 +6,10 @@ inside a ``length``-byte window, the one with the smallest hash is its anchor, s
 equal windows have equal anchors wherever they stand. Anchors met in one
 place only can't hold a repeat and go no further; the others are gathered by
 hash with the bytes around them, where every window over the anchor is compared
-with those of all other documents. Windows are compared by 64-bit hashes.
+with those of all other documents. Anchors met very often would make such a
+gathering too large: their windows are dealt out by their own hashes instead, and
+each chunk of texts tells a window once, with the smallest key that has it.
+Windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,19 +25,26 @@ from arenalake.llm.frames import saved
 from arenalake.llm.words import mixed, powers, text_bytes
 
 ANCHOR = 20
+COMMON = 1000  # an anchor met more often has its windows told one by one
 LAST = np.iinfo(np.int64).max  # stands for a null key, which is smaller than none
 _SIGNS = np.random.default_rng(50).integers(1, 2**64, 256, dtype=np.uint64)
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all anchors in the texts' bytes, and the hashes of the strings there."""
-    n = len(data) - ANCHOR + 1
-    if len(data) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    size = 1 << len(data).bit_length()
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every string of ``width`` bytes."""
+    n, size = max(0, len(data) - width + 1), 1 << len(data).bit_length()
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_SIGNS[data] * powers(size)[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ANCHOR:] - sums[:n]) * powers(size, True)[:n])
+    return mixed((sums[width:][:n] - sums[:n]) * powers(size, True)[:n])
+
+
+def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The places of all anchors in the texts' bytes and the hashes of the strings
+    there; where each window within a text begins, and its anchor's hash."""
+    n = len(data) - ANCHOR + 1
+    if len(data) < length:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = _hashes(data, ANCHOR)
     # The first smallest hash of each window, from windows half as wide.
     least, width, wanted = np.arange(n), 1, length - ANCHOR + 1
     while width < wanted:
@@ -46,8 +56,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
         inside[max(0, end - length + 1): end] = False
     marked = np.zeros(n, bool)
     marked[least[inside]] = True
-    places = np.flatnonzero(marked)
-    return places, hashes[places]
+    places, begins = np.flatnonzero(marked), np.flatnonzero(inside)
+    return places, hashes[places], begins, hashes[least[begins]]
 
 
 def _packed(chunk: int, part: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pa.Table:
@@ -63,6 +73,10 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _keys(texts: pa.Table) -> np.ndarray:
+    return texts["key"].cast(pa.int64()).fill_null(LAST).to_numpy()
+
+
 def remove_repeats(
     docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 50, chunk_chars: int = 2_500_000,
 ) -> DataFrame:
@@ -76,10 +90,11 @@ def remove_repeats(
     empty table stays empty.
     """
     spark = docs.sparkSession
-    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[key].dataType.simpleString()
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
     chunks = max(1, math.ceil(chars / chunk_chars))
+    # As many as chunks at least, so that a part doesn't grow with the corpus.
+    parts = max(chunks, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), body.alias("text"), F.xxhash64(key, body).alias("own"))
     rows = rows.withColumn("chunk", F.pmod("own", F.lit(chunks)))
@@ -87,28 +102,27 @@ def remove_repeats(
 
     def find(chunk: pa.Table) -> pa.Table:
         data, offsets = text_bytes(chunk["text"].combine_chunks())
-        places, hashes = _anchors(data, offsets, length)
+        hashes = _anchors(data, offsets, length)[1]
         found, times = np.unique(hashes, return_counts=True)
         part = (found % np.uint64(parts)).astype(np.int64)
-        return _packed(chunk["chunk"][0].as_py(), part, {"hashes": found, "often": times > 1}, ["hashes", "often"])
+        return _packed(chunk["chunk"][0].as_py(), part, {"hashes": found, "often": times.astype(np.int32)}, ["hashes", "often"])
 
     def repeated(part: pa.Table) -> pa.Table:
         each = [np.frombuffer(h, np.uint64) for h in part["hashes"].to_pylist()]
-        found, place, times = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
-        again = times > 1
-        again[place[_joined(part["often"], bool)]] = True
-        left, at = [], 0
-        for hashes in each:
-            left.append(hashes[again[place[at: at + len(hashes)]]].tobytes())
-            at += len(hashes)
-        return pa.table({"chunk": part["chunk"], "hashes": pa.array(left, pa.binary())})
+        place = np.unique(np.concatenate(each), return_inverse=True)[1]
+        times = np.bincount(place, weights=_joined(part["often"], np.int32))[place]
+        edges = np.cumsum([0, *map(len, each)])
+        rare, common = (times > 1) & (times <= COMMON), times > COMMON
+        return pa.table({"chunk": part["chunk"]} | {
+            name: pa.array([hashes[chosen[a:b]].tobytes() for a, b, hashes in zip(edges, edges[1:], each)], pa.binary())
+            for name, chosen in (("hashes", rare), ("common", common))})
 
     def surround(texts: pa.Table, known: pa.Table) -> pa.Table:
-        names = ["around", "room", "own", "key", "place"]
+        names, told = ["around", "room", "own", "key", "place"], ["windows", "least", "several"]
         if not len(texts) or not len(known):
-            return _packed(0, np.empty(0, np.int64), {}, names)
+            return _packed(0, np.empty(0, np.int64), {}, [*names, *told])
         data, offsets = text_bytes(texts["text"].combine_chunks())
-        places, hashes = _anchors(data, offsets, length)
+        places, hashes, begins, anchors = _anchors(data, offsets, length)
         chosen = np.isin(hashes, _joined(known["hashes"], np.uint64))
         places, hashes = places[chosen], hashes[chosen]
         row = np.searchsorted(offsets, places, "right") - 1
@@ -116,12 +130,38 @@ def remove_repeats(
         after = np.minimum(offsets[row + 1] - places - ANCHOR, around)
         padded = np.concatenate([np.zeros(around, np.uint8), data, np.zeros(length, np.uint8)])
         bytes_around = np.lib.stride_tricks.sliding_window_view(padded, around + length)[places]
-        keys = texts["key"].cast(pa.int64()).fill_null(LAST).to_numpy()
-        return _packed(texts["chunk"][0].as_py(), (hashes % np.uint64(parts)).astype(np.int64), {
+        keys, number = _keys(texts), texts["chunk"][0].as_py()
+        near = _packed(number, (hashes % np.uint64(parts)).astype(np.int64), {
             "around": bytes_around, "room": np.stack([before, after], axis=1).astype(np.uint8), "own": texts["own"].to_numpy()[row],
             "key": keys[row], "place": places - offsets[row]}, names)
+        begins = begins[np.isin(anchors, _joined(known["common"], np.uint64))]
+        windows, keys = _hashes(data, length)[begins], keys[np.searchsorted(offsets, begins, "right") - 1]
+        order = np.lexsort((keys, windows))
+        windows, keys = windows[order], keys[order]
+        first = np.flatnonzero(windows[1:] != windows[:-1]) + 1
+        first = np.append(0, first) if len(windows) else first
+        last = np.append(first[1:], len(windows))[: len(first)] - 1
+        windows = windows[first]
+        far = _packed(number, (windows % np.uint64(parts)).astype(np.int64) + parts, {
+            "windows": windows, "least": keys[first], "several": keys[last] > keys[first]}, told)
+        return pa.concat_tables([near, far], promote_options="default").select(["chunk", "part", *names, *told])
+
+    def first_keys(part: pa.Table) -> pa.Table:
+        each = [np.frombuffer(w, np.uint64) for w in part["windows"].to_pylist()]
+        windows, place = np.unique(np.concatenate(each), return_inverse=True)
+        own, first = _joined(part["least"], np.int64), np.full(len(windows), LAST)
+        np.minimum.at(first, place, own)
+        first = first[place]
+        needed = (first < own) | _joined(part["several"], bool)
+        edges = np.cumsum([0, *map(len, each)])
+        runs = [(w[needed[a:b]].tobytes(), first[a:b][needed[a:b]].tobytes()) for a, b, w in zip(edges, edges[1:], each)]
+        none = pa.array([b""] * len(runs), pa.binary())
+        return pa.table({"part": part["chunk"], "own": none, "place": none, "covered": none,
+                         "windows": pa.array([r[0] for r in runs], pa.binary()), "least": pa.array([r[1] for r in runs], pa.binary())})
 
     def compare(part: pa.Table) -> pa.Table:
+        if part["part"][0].as_py() >= parts:
+            return first_keys(part)
         near = _joined(part["around"], np.uint8).reshape(-1, around + length)
         before, after = _joined(part["room"], np.uint8).reshape(-1, 2).T
         own, keys, place = (_joined(part[c], np.int64) for c in ("own", "key", "place"))
@@ -138,7 +178,9 @@ def remove_repeats(
             earliest = np.repeat(keys[at[first]], np.diff(first, append=len(at)))
             covered[at[keys[at] > earliest]] |= 1 << back
         some = np.flatnonzero(covered)
-        return _packed(0, own[some] % chunks, {"own": own[some], "place": place[some], "covered": covered[some]}, ["own", "place", "covered"])
+        found = _packed(0, own[some] % chunks, {"own": own[some], "place": place[some], "covered": covered[some]}, ["own", "place", "covered"])
+        none = pa.array([b""] * len(found), pa.binary())
+        return found.drop_columns("chunk").append_column("windows", none).append_column("least", none)
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         owns, places, covered = (_joined(repeats[c], np.int64) for c in ("own", "place", "covered"))
@@ -147,11 +189,22 @@ def remove_repeats(
         owns = owns[np.concatenate(bits)]
         order = np.lexsort((starts, owns))
         owns, starts = owns[order], starts[order]
+        common = np.empty(0, np.int64)
+        offsets = np.zeros(len(texts) + 1, np.int64)
+        windows, least = _joined(repeats["windows"], np.uint64), _joined(repeats["least"], np.int64)
+        if len(windows):
+            data, offsets = text_bytes(texts["text"].combine_chunks())
+            order, hashes = np.argsort(windows), _hashes(data, length)
+            windows, least = windows[order], least[order]
+            common = np.flatnonzero(np.isin(hashes, windows))
+            row = np.searchsorted(offsets, common, "right") - 1
+            earlier = least[np.searchsorted(windows, hashes[common])] < _keys(texts)[row]
+            common = common[earlier & (common + length <= offsets[row + 1])]
         sizes, spans, kept = [], [], []
-        for body_, own in zip(texts["text"].to_pylist(), texts["own"].to_pylist()):
+        for body_, own, offset, after in zip(texts["text"].to_pylist(), texts["own"].to_pylist(), offsets, offsets[1:]):
             data = body_.encode()
             a, b = np.searchsorted(owns, own), np.searchsorted(owns, own, "right")
-            begins = starts[a:b]
+            begins = np.union1d(starts[a:b], common[slice(*np.searchsorted(common, (offset, after)))] - offset)
             new = np.flatnonzero(np.diff(begins, prepend=-length - 1) > length)
             runs = [(int(begins[i]), int(begins[j - 1]) + length) for i, j in zip(new, [*new[1:], len(begins)])]
             left, at = [], 0
@@ -167,11 +220,12 @@ def remove_repeats(
 
     again = saved(
         rows.select("text", "chunk").groupBy("chunk").applyInArrow(find, "chunk long, part long, hashes binary, often binary")
-        .groupBy("part").applyInArrow(repeated, "chunk long, hashes binary"))
+        .groupBy("part").applyInArrow(repeated, "chunk long, hashes binary, common binary"))
     repeats = saved(
         rows.groupBy("chunk").cogroup(again.groupBy("chunk"))
-        .applyInArrow(surround, "chunk long, part long, around binary, room binary, own binary, key binary, place binary")
-        .groupBy("part").applyInArrow(compare, "chunk long, part long, own binary, place binary, covered binary")
-        .select(F.col("part").alias("chunk"), "own", "place", "covered"))
+        .applyInArrow(surround, "chunk long, part long, around binary, room binary, own binary, key binary, place binary, "
+                             "windows binary, least binary, several binary")
+        .groupBy("part").applyInArrow(compare, "part long, own binary, place binary, covered binary, windows binary, least binary")
+        .withColumnRenamed("part", "chunk"))
     return rows.groupBy("chunk").cogroup(repeats.groupBy("chunk")).applyInArrow(
         cut, f"key {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary").withColumnRenamed("key", key)

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from arenalake.llm import repeated_text
 
 
@@ -22,7 +24,9 @@ def _brute_force(rows, length):
     return sorted(out, key=str)
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("common", [1000, 20, 1])
+def test_equals_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_text, "COMMON", common)
     rng = random.Random(9)
 
     def text(n, signs="abcdé "):
@@ -36,3 +40,23 @@ def test_equals_brute_force(spark):
     got = repeated_text.remove_repeats(docs, chunk_chars=4_000).collect()
     assert sorted(((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in got), key=str) == _brute_force(rows, 50)
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_common_passage_costs_one_entry_for_each_chunk(spark, monkeypatch):
+    rng = random.Random(2)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    rows = [(i, f"{rng.random()} {passage} {rng.random()}") for i in range(3000)]
+    sizes = spark.sparkContext.accumulator(0)
+    joined = repeated_text._joined
+
+    def counted(column, kind):
+        found = joined(column, kind)
+        sizes.add(found.nbytes)
+        return found
+
+    monkeypatch.setattr(repeated_text, "_joined", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_text.remove_repeats(docs, chunk_chars=700_000).collect()}
+    assert len(got[0].spans) == 0 and all(len(got[i].spans) == 1 and len(got[i].kept) < 60 for i in range(1, 3000))
+    # Texts of 1.3 MB in 2 chunks; the passage is told once by each of them.
+    assert 0 < sizes.value < 3_000_000
