@@ -15,6 +15,8 @@ from arenalake.llm import (
     bpe,
     context_mixing,
     exact_dedup,
+    filter_audit,
+    language_profiles,
     near_duplicates,
     page_text,
     private_data,
@@ -23,6 +25,7 @@ from arenalake.llm import (
     source_mix,
     topk_search,
 )
+from arenalake.llm.frames import saved
 
 QUALITY_BAR = 0.3  # documents that score less are of low quality
 
@@ -127,3 +130,26 @@ def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth of the documents is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language_profiles.predict(docs, language_profiles.learn(docs.where(training_part())))
+    return found.select(
+        "doc_id", (~F.coalesce(training_part(), F.lit(True))).alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each language, in every order of the filters: few
+    words (A), repeated words (B), capitals (C), signs (D), and texts that an earlier document has (E)."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    marked = saved(docs.select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), filter_audit.text_faults(text).alias("mask"),
+        F.unhex(F.sha2(text, 256)).alias("digest")))
+    losses = labels.groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good_lost"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic_lost"))
+    tested = filter_audit.repeats_earlier(marked, "digest", "doc_id").join(losses, "doc_id", "left").select(
+        "part", (F.col("mask") + F.when(F.col("again"), 16).otherwise(0)).alias("mask"), F.lit(1).alias("rows"), "good_lost", "toxic_lost")
+    return filter_audit.interactions(tested, "ABCDE", losses=("good_lost", "toxic_lost"))
