@@ -406,17 +406,15 @@ def first_of_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     row with the smallest key (nulls last; among full ties any one). Texts
     without words are linked with nothing and all stay. All columns are kept.
     """
-    own, place = free_name(docs, "set"), free_name(docs, "whole_text")
+    own = free_name(docs, "set")
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, whole.num_columns - 1):
-                sets = [set_id(s) if len(s) else None for s in shingle_sets(batch.column(batch.num_columns - 1), width)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.int64())],
-                                                 names=[*batch.schema.names[:-1], own])
+    # Only the text goes to Python; Spark keeps the other columns.
+    @F.arrow_udf("long")
+    def name(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), 0)
+        return pa.array([set_id(s) if len(s) else None for part in parts for s in shingle_sets(part.column(0), width)], pa.int64())
 
-    named = docs.withColumn(place, F.col(text).cast("string")).mapInArrow(
-        name, docs.withColumn(own, F.lit(None).cast("long")).schema)
+    named = docs.withColumn(own, name(F.col(text).cast("string")))
     groups = near_duplicates(docs, text, key, width, percent).where("set is not null")
     first = saved(groups.groupBy("component").agg(F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "set")).alias("first"))
                   .select("first.set", "first.key"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.llm.frames import free_name, slices
+from arenalake.llm.frames import slices
 from arenalake.llm.words import text_bytes, word_hashes
 
 STRINGS = 2048
@@ -128,14 +128,12 @@ def score(docs: DataFrame, voters: Voters, text: str = "text", neighbours: int =
     """
     docs = docs.drop(name)
     model = docs.sparkSession.sparkContext.broadcast(voters)
-    column = free_name(docs, "whole_text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, whole.num_columns - 1):
-                scores = model.value.score(features(batch.column(batch.num_columns - 1)), neighbours)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())],
-                                                 names=[*batch.schema.names[:-1], name])
+    # Only the text goes to Python; Spark keeps the other columns and adds the score.
+    @F.arrow_udf("double")
+    def vote(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), 0)
+        scores = [model.value.score(features(part.column(0)), neighbours) for part in parts]
+        return pa.array(np.concatenate([np.empty(0), *scores]))
 
-    rows = docs.withColumn(column, F.col(text).cast("string"))
-    return rows.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
+    return docs.withColumn(name, vote(F.col(text).cast("string")))
