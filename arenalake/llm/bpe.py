@@ -125,7 +125,7 @@ class WordEncoder:
 class Codec:
     """Encodes and decodes batches of texts, keeping the words met so far."""
 
-    def __init__(self, spec: str, keep_words: int = 500_000):
+    def __init__(self, spec: str, keep_words: int = 200_000):
         self.words = WordEncoder(spec)
         self.keep_words = keep_words
         special = "|".join(map(regex.escape, sorted(self.words.special, key=len, reverse=True)))
@@ -149,6 +149,8 @@ class Codec:
         pieces = [self._pieces(t) for t in texts]
         if len(self.known) > self.keep_words:
             self._forget()
+        if len(self.words.joins) > 2 * self.keep_words:
+            self.words.joins.clear()
         new = {p for text in pieces for p in text}.difference(self.known)
         tokens = self.words.encode_words([p.encode() for p in new])
         self.known.update((w.decode(), array("I", t).tobytes()) for w, t in tokens.items())
@@ -187,7 +189,7 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", key:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(spec.value)
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, 1 << 20):
                 ids = own.encode(batch.column(1).fill_null("").to_pylist())
                 ends = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))

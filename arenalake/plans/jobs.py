@@ -78,15 +78,16 @@ def stage_table(
     """Stage one table for landing dates [start, end] from the standard zone.
 
     Reads the window plus ``lookback_days`` on each side, so a copy that landed
-    a day away is merged with its twin, and writes only the window's dates with
-    dynamic overwrite: partitions outside it survive a rerun untouched.
+    a day away is merged with its twin, and replaces exactly the window's dates: one
+    whose rows all moved to an earlier date is emptied, others survive a rerun untouched.
     """
     s, e = _date(start), _date(end)
     day_range(s, e)
     margin = dt.timedelta(days=lookback_days)
     landed = read_day_folders(spark, lake.standard, table, s - margin, e + margin, lake.fmt)
     staged = stage_landed(landed, table, s, e)
-    sinks.write_partitioned(staged, lake.staged(table), lake.fmt, sort_within=LOOKUP_KEY[table])
+    sinks.replace_partitions(staged, lake.staged(table), [(d.year, d.month, d.day) for d in day_range(s, e)], lake.fmt,
+                             sort_within=LOOKUP_KEY[table])
     return read_staged(spark, lake, table, s, e)
 
 
@@ -110,14 +111,14 @@ def full_refresh(landed: DataFrame, table: str, path: str, fmt: str = "parquet")
 
 def build_outputs(
     spark: SparkSession, lake: Lake, start: dt.date | str | None = None,
-    end: dt.date | str | None = None,
+    end: dt.date | str | None = None, only: list[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Build game_metrics and message_flow from the staged tables.
 
     A window picks the games that start in it and the messages logged in it.
     All their staged rows are read, whenever they landed, so totals are always
-    whole; exactly the window's dates are replaced. Without a window each output
-    replaces the dates it writes.
+    whole; exactly the window's dates are replaced. Without a window each output is
+    built anew, and dates without rows disappear. ``only`` names the outputs to build (default: both).
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -136,10 +137,12 @@ def build_outputs(
         "game_metrics": metrics.game_metrics(lobby, turns),
         "message_flow": flow.message_flow(logs, staged["buffer_meta"], staged["etl_meta"]),
     }
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+    if only is not None:
+        outputs = {name: outputs[name] for name in only}
+    with ThreadPoolExecutor(max_workers=2) as pool:
         done = [
             pool.submit(sinks.replace_partitions, df, lake.out(name), dates, lake.fmt) if window
-            else pool.submit(sinks.write_partitioned, df, lake.out(name), lake.fmt)
+            else pool.submit(sinks.write_partitioned, df, lake.out(name), lake.fmt, "all")
             for name, df in outputs.items()
         ]
     for fut in done:
@@ -221,7 +224,8 @@ def daily_refresh(
     def stage_one(table: str) -> None:
         if landed is not None:
             staged = stage_landed(landed[table], table, start, end)
-            sinks.write_partitioned(staged, lake.staged(table), lake.fmt, sort_within=LOOKUP_KEY[table])
+            dates = [(d.year, d.month, d.day) for d in day_range(start, end)] if window else []
+            sinks.replace_partitions(staged, lake.staged(table), dates, lake.fmt, sort_within=LOOKUP_KEY[table])
         else:
             stage_table(spark, lake, table, start, end, lookback_days)
 
@@ -233,9 +237,10 @@ def daily_refresh(
             errors[table] = fut.exception()
     needs = {"game_metrics": ["lib_server_lobby", "lib_server_game"],
              "message_flow": ["log_meta", "buffer_meta", "etl_meta"]}
-    if not any(t in errors for t in needs["game_metrics"] + needs["message_flow"]):
+    ready = [name for name, tables in needs.items() if not any(t in errors for t in tables)]
+    if ready:
         try:
-            build_outputs(spark, lake, start, end)
+            build_outputs(spark, lake, start, end, ready)
         except Exception as err:
             errors["outputs"] = err
     written = []

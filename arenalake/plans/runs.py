@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalake import contracts, sinks
 from arenalake.plans import jobs
-from arenalake.sources import read_table
+from arenalake.sources import day_range, read_table
 
 
 def _lake(spark: SparkSession) -> jobs.Lake:
@@ -182,7 +182,8 @@ def game_metrics_window_run(spark: SparkSession, tables_dir: str, start=None, en
         start, end = b.lo, b.lo + (b.hi - b.lo) / 2
     lake = _lake(spark)
     rows, late = metrics.game_metrics_window(lobby, turns, start, end, margin_days)
-    sinks.write_partitioned(rows, lake.out("game_metrics"), lake.fmt)
+    dates = [(d.year, d.month, d.day) for d in day_range(start, end)]
+    sinks.replace_partitions(rows, lake.out("game_metrics"), dates, lake.fmt)
     if late is not None:
         late.write.mode("overwrite").parquet(lake.out("game_metrics_rerun_dates"))
     return spark.read.schema(GAME_METRICS_SCHEMA).parquet(lake.out("game_metrics")).select(

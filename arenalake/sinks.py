@@ -20,6 +20,14 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/arenalake-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written once to a fresh scratch folder and read back, so that
+    what follows neither computes them again nor reads what it is about to replace."""
+    path = scratch_root(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(
     df: DataFrame, path: str, fmt: str = "parquet", replace: str = "dynamic",
     partition_columns: list[str] | None = None, max_records_per_file: int | None = None,
@@ -55,10 +63,12 @@ def replace_partitions(
     """Replace the partitions ``dates`` of a table with the rows of ``df``.
 
     Dynamic overwrite leaves a partition as it was when no row belongs to it.
-    Here such a partition is emptied, so no stale row outlives its replacement.
+    Here such a partition is emptied, so no stale row outlives its replacement. The rows are
+    saved first, so they are worked out once and may come from the table itself.
     """
     parts = partition_columns or PARTITION_COLUMNS
     spark = df.sparkSession
+    df = saved(df)
     held = {tuple(r) for r in df.select(*parts).distinct().collect()}
     write_partitioned(df, path, fmt, partition_columns=parts, sort_within=sort_within)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -116,8 +126,7 @@ def replace_matching(
     rows of ``fresh``; all other rows stay as they are.
 
     Only the partitions that hold a replaced row or a fresh row are rewritten.
-    Their new content is saved by a reliable checkpoint first, so the write
-    never reads the files it replaces. Returns the rewritten partitions.
+    Returns them.
     """
     from functools import reduce
 
@@ -136,6 +145,5 @@ def replace_matching(
     kept = old.join(F.broadcast(marks), [old[p].eqNullSafe(marks[p]) for p in parts], "left_semi")
     for keys, on in matches:
         kept = kept.join(keys.select(*on).distinct(), on, "left_anti")
-    rows = kept.select(*fresh.columns).unionByName(fresh).checkpoint(eager=True)
-    replace_partitions(rows, path, [tuple(r) for r in touched], fmt, parts)
+    replace_partitions(kept.select(*fresh.columns).unionByName(fresh), path, [tuple(r) for r in touched], fmt, parts)
     return [tuple(r) for r in touched]
