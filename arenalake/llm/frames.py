@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +34,20 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts take about ``most_bytes``."""
+    """The batch in runs of rows whose texts take about ``most_bytes``.
+
+    Workers live on between tasks, so once a batch is done its freed memory goes back to the system.
+    """
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
     part = np.cumsum(sizes) // most_bytes
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for a, b in zip(edges, edges[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    _memory_trimmer()(0)
+
+
+@lru_cache(maxsize=1)
+def _memory_trimmer():
+    """The C library's function that returns freed memory, if it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)

@@ -17,7 +17,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _SIGNS = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 _SIGNS[0x41:0x5B] = _SIGNS[0x61:0x7B]
-PIECE = 1 << 21
+PIECE = 1 << 18
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
