@@ -89,6 +89,13 @@ def validate_raw_zone_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.validate_raw_zone_report(spark, tables_dir, out_path=f"{sinks.scratch_root(spark)}/violations")
 
 
+def raw_to_standard_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all raw files into typed standard tables and a table of rejects, and
+    tell for each element whether its table took it."""
+    from arenalake.plans.raw_loading import load_raw_files
+    return load_raw_files(read_table(spark, tables_dir, "raw_files"), _lake(spark).standard)
+
+
 def ingest_readiness_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the ingest trigger decision per topic, append it with the time it
     was taken to a decision log, and return the decisions."""
