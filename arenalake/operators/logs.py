@@ -41,3 +41,16 @@ def error_hotspots(log: DataFrame, top: int = 20) -> DataFrame:
     order = Window.partitionBy("week").orderBy(F.col("occurrences").desc(), F.col("location").asc())
     return counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
         "week", "location", "occurrences", F.col("rank").cast("int"))
+
+
+def log_templates(log: DataFrame) -> DataFrame:
+    """Per logger and template: lines, those of level ERROR or CRITICAL, and the first and last time.
+
+    A template is a message's first line with single spaces and a ``*`` for every word that holds
+    a digit. A blank line gives the empty template; a null logger is one of its own.
+    """
+    words = F.filter(F.split(F.substring_index("log_message", "\n", 1), r"[ \t\r]+"), lambda w: w != "")
+    template = F.array_join(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "*").otherwise(w)), " ")
+    return distinct_payload(log, "log_meta").where("log_message is not null").groupBy("name", template.alias("template")).agg(
+        F.count("*").alias("lines"), F.count_if(normalize_level("level").isin("ERROR", "CRITICAL")).alias("errors"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalake import contracts
 from arenalake.functions import landing_date
-from arenalake.operators import delivery, flow, games, graph, lake_reports, logs, metrics, models, offsets, quality, staging
+from arenalake.operators import delivery, fair_play, flow, games, graph, lake_reports, logs, metrics, models, offsets, quality, staging
 from arenalake.sources import read_landed_table, read_table
 
 
@@ -434,3 +434,18 @@ def loader_delay_anomalies_report(spark: SparkSession, tables_dir: str) -> DataF
             F.min(F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("etl_id"))).alias("s")).select(
             "msg_id", F.col("s.etl_id").alias("etl_id")), "msg_id")
     return models.delay_anomalies(latency, read_table(spark, tables_dir, "etl_meta"))
+
+
+def log_templates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines by message template, with their first and last appearance."""
+    return logs.log_templates(read_table(spark, tables_dir, "log_meta"))
+
+
+def secret_teams_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players who met in three games or more, and how far they spared each other."""
+    return fair_play.secret_teams(*_lobby_turns(spark, tables_dir))
+
+
+def bot_detection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players by how automated the timing and choice of their turns look."""
+    return fair_play.automation_scores(read_table(spark, tables_dir, "lib_server_game"))

@@ -7,6 +7,8 @@ returns the written result read back lazily.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,3 +197,20 @@ def game_metrics_window_run(spark: SparkSession, tables_dir: str, start=None, en
         late.write.mode("overwrite").parquet(lake.out("game_metrics_rerun_dates"))
     return spark.read.schema(GAME_METRICS_SCHEMA).parquet(lake.out("game_metrics")).select(
         *GAME_METRICS_SCHEMA.fieldNames())
+
+
+def erase_inactive_players_run(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2024, 1, 8)) -> DataFrame:
+    """Write the tables without the players last seen before ``cutoff``, and count the changed rows."""
+    from arenalake.plans.erasure import TEXTS, TOKENS, erase_inactive_players
+    tables = {t: read_table(spark, tables_dir, t) for t in (*TOKENS, *TEXTS)}
+    return erase_inactive_players(tables, cutoff, f"{sinks.scratch_root(spark)}/cleaned")
+
+
+def traffic_forecast_run(spark: SparkSession, tables_dir: str, now: dt.datetime = dt.datetime(2024, 1, 28)) -> DataFrame:
+    """Forecast the turns of every hour of the week from ``now``, and write the forecast
+    and its error, beside that of the plain mean, as tables."""
+    from arenalake.operators import forecast
+    out = f"{sinks.scratch_root(spark)}/traffic"
+    found = sinks.saved(forecast.traffic_forecast(read_table(spark, tables_dir, "lib_server_game"), now))
+    forecast.forecast_errors(found).write.parquet(f"{out}_errors")
+    return found.select("hour", "forecast", "actual")
