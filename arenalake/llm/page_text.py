@@ -46,8 +46,15 @@ ASIDE = frozenset("""
     navigation menu breadcrumb breadcrumbs footer site-footer page-footer search search-form contentinfo complementary
 """.split())
 LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Labels that go on, such as cookie-popup or newsletter_box.
+ASIDE_BEGINS = re.compile(r"(?:ad|advert|cookie|comments?|consent|newsletter|popup|sponsored)-|commentlist")
+ADVERTS = ("ad", "sponsored", "promo")
+WORDING = {"a", "abbr", "b", "cite", "code", "em", "i", "mark", "q", "strong", "sub", "sup", "time", "u"}  # parts of a sentence
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 REGIONS = ("article", "main")
+TEASER, SHORT = 3, 400  # an article is a teaser where so many times its text, and more than so many signs, stand outside
 # What an element's start tag ends (the outermost of these), unless it stands in a newer one of the second group.
 CELLS = ("td", "th", "caption")
 ROWS = (*CELLS, "tr")
@@ -63,6 +70,17 @@ PARAGRAPH = (("p",), ("button", "iframe", "noscript", "select", "svg", "template
 FENCES = ("table", *CELLS, *REGIONS)  # an end tag inside them ends nothing outside
 
 
+def _labelled_aside(name: str, attributes: str) -> bool:
+    """Whether its labels say that an element is no part of the text, or that it isn't shown."""
+    if name in HEADINGS:
+        return False
+    for values in LABEL.findall(attributes):
+        for label in "".join(values).lower().replace("_", "-").split():
+            if (label in ASIDE or ASIDE_BEGINS.match(label)) and (name not in WORDING or label.startswith(ADVERTS)):
+                return True
+    return "hidden" in attributes.lower() and bool(HIDDEN.search(QUOTED.sub("", attributes)))
+
+
 class _Open:
     """The elements open at one place of a page, outermost first."""
 
@@ -117,13 +135,13 @@ class _Open:
             self.cut(at)
 
 
-def _read(page: str, kept: set[int]) -> tuple[dict[str, list[str]], set[str], set[int]]:
+def _read(page: str, kept: dict[int, str]) -> tuple[dict[str, list[str]], set[str], dict[int, str]]:
     """The blocks of each region and of the whole body (""), the regions that the
-    text has, and where the dropped elements start that hold a region. Those in
-    ``kept`` are not dropped."""
+    text has, and where the dropped elements start that hold a region, with their names.
+    Those in ``kept`` are not dropped."""
     found: dict[str, list[str]] = {"article": [], "main": [], "": []}
     seen: set[str] = set()
-    holders: set[int] = set()
+    holders: dict[int, str] = {}
     starts: list[int] = []  # of the dropped elements that are open
     now, text = _Open(), []
 
@@ -154,18 +172,18 @@ def _read(page: str, kept: set[int]) -> tuple[dict[str, list[str]], set[str], se
         now.make_room(name)
         if name in VOID:
             continue
-        side = name not in REGIONS and tag.start() not in kept and (
-            name in DROPPED or name == "header" and now.last(REGIONS) < 0
-            or name not in HEADINGS and any(
-                label.replace("_", "-") in ASIDE for values in LABEL.findall(tag[4]) for label in "".join(values).lower().split()))
+        inside = now.last(REGIONS) >= 0
+        # An article within the text may be a reader's comment; the outermost one never is.
+        side = tag.start() not in kept and (inside and name == "article" or name not in REGIONS) and (
+            name in DROPPED or name == "header" and not inside or _labelled_aside(name, tag[4]))
         if side:
             close()
         del starts[len(now.sides):]
-        if name in REGIONS:
+        if name in REGIONS and not side:
             if not now.sides:
                 seen.add(name)
             # An article in a sidebar or menu is a teaser, but no page has its main part there.
-            holders.update(start for i, start in zip(now.sides, starts)
+            holders.update((start, now.names[i]) for i, start in zip(now.sides, starts)
                            if name == "main" or now.names[i] == "form" or now.names[i] not in DROPPED)
         now.start(name, side)
         if side:
@@ -181,8 +199,12 @@ def blocks_of(page: str) -> tuple[bool, list[str]]:
     whole body), character references decoded and white space made uniform.
 
     An element that looks like no part of the text stays if it holds the page's
-    only article or its main part: then it is the frame of the page."""
-    found, seen, holders = _read(page, set())
+    only article or its main part: then it is the frame of the page. Beside a main part
+    only a form is such a frame. A page that says far more outside its article, which
+    may then be a teaser, counts as one that marks none."""
+    found, seen, holders = _read(page, {})
+    if "main" in seen:
+        holders = {start: name for start, name in holders.items() if name == "form"}
     if holders and "article" not in seen:
         whole, regions, _ = _read(page, holders)
         if "main" in seen:
@@ -192,7 +214,11 @@ def blocks_of(page: str) -> tuple[bool, list[str]]:
             return True, whole[region]
     for region in REGIONS:
         if region in seen:
-            return True, found[region]
+            own, whole = (sum(map(len, found[r])) for r in (region, ""))
+            if region == "article" and "main" in seen:
+                whole = sum(map(len, found["main"]))
+            if whole - own <= max(TEASER * own, SHORT):
+                return True, found[region]
     return False, found[""]
 
 

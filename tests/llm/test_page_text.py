@@ -33,9 +33,17 @@ def test_only_side_matter_is_dropped_from_an_article():
         "<form id=all><nav>menu</nav><div class=sidebar><main><p>a</main></div></form>": ["a"],
         "<main>a<form><article>b</article></form></main>": ["a", "b"],
         "<article>a</article><div class=related><article>teaser</article></div>": ["a"],
+        "<main><p>a</main><div id=comments><article>nice</article></div>": ["a"],
+        "<main><p>a<section class=related><article>teaser</article></section></main>": ["a"],
+        "<article>a<article class=comment>nice</article><ol class=commentlist><li>nice</ol></article>": ["a"],
+        "<article>a<div class=cookie-popup>ok?</div><div class=newsletter_box>mail</div><div hidden>x</div></article>": ["a"],
+        "<article>see <a class=nav>the map</a> of<p style='overflow:hidden'>b</article>": ["see the map of", "b"],
     }
     for page, blocks in cases.items():
         assert page_text.blocks_of(page) == (True, blocks), page
+    story = "a long story " * 50
+    assert page_text.blocks_of(f"<div>{story}</div><article>teaser</article>") == (False, [story.strip(), "teaser"])
+    assert page_text.blocks_of(f"<main><div>{story}</div><article>teaser</article></main>") == (True, [story.strip(), "teaser"])
     assert page_text.blocks_of("<p>a longer text<div class=related><article>teaser</article></div>") == (False, ["a longer text"])
 
 
