@@ -92,12 +92,12 @@ def first_rows(docs: DataFrame, index: DigestIndex, text: str = "text", key: str
     """
     row, digest = free_name(docs, "row"), free_name(docs, "digest")
     order = F.struct(F.col(key).isNull(), F.col(key))
-    firsts = saved(
+    firsts = (
         docs.groupBy(text_digest(F.col(text)).alias(digest))
         .agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), order).alias(row))
     )
-    known = saved(index.rows().select(F.col("digest").alias(digest)))
-    fresh = firsts.join(known, digest, "left_anti")
-    rows = fresh.select(f"{row}.*")
-    index.add_new(firsts.select(F.col(digest).alias("digest"), F.col(f"{row}.{key}").alias("keep_id")))
-    return rows
+    known = index.rows().select(F.col("digest").alias(digest)).hint("merge")
+    # Written before the index grows, as the index is read where it lies.
+    fresh = saved(firsts.join(known, digest, "left_anti"))
+    fresh.select(F.col(digest).alias("digest"), F.col(f"{row}.{key}").alias("keep_id")).write.insertInto(index.table)
+    return fresh.select(f"{row}.*")
