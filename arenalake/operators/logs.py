@@ -31,7 +31,7 @@ def error_hotspots(log: DataFrame, top: int = 20) -> DataFrame:
     """Per week (Monday), the ``top`` code locations named most often by the
     stack traces of ERROR and CRITICAL lines."""
     rows = distinct_payload(log, "log_meta").where(
-        F.col("timestamp").isNotNull() & F.upper(F.trim("level")).isin("ERROR", "CRITICAL"))
+        F.col("timestamp").isNotNull() & normalize_level("level").isin("ERROR", "CRITICAL"))
     lines = rows.select(F.to_date(F.date_trunc("week", "timestamp")).alias("week"),
                         F.explode(F.split("log_message", "\n")).alias("line"))
     hits = lines.where(F.col("line").rlike(TRACE_LINE)).select(
