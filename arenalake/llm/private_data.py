@@ -2,8 +2,8 @@
 
 Strict patterns with their checks (octets, Luhn, digit counts) give the base
 spans, which always stay. Beside them, loose generators propose every string
-that might be one of these, overlapping as they may. Boosted trees learn, from a
-bounded sample, what the proposals that hold a base span look like (format and
+that might be one of these, overlapping as they may. Boosted trees learn from all
+proposals what those that hold a base span look like (format and
 surroundings); other proposals that look alike are added where their score
 passes a threshold that nearly all held-out proposals with a base span pass, so a form
 that the strict patterns miss is found however common it is. Everything is DataFrame
@@ -12,6 +12,8 @@ expressions: the trees become one expression over each text's proposals.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -139,32 +141,36 @@ class SpanModel:
         return self.margin(p) > self.threshold
 
 
-def learn(spans: DataFrame, sample: int = 20_000, recall: float = 0.95, least: float = 0.2) -> SpanModel | None:
-    """Fit the trees on at most ``sample`` proposals of ``spans`` (columns ``key``, ``base`` and
+def learn(spans: DataFrame, recall: float = 0.95, least: float = 0.2) -> SpanModel | None:
+    """Fit the trees on the proposals of ``spans`` (columns ``key``, ``base`` and
     ``proposed``) and set the threshold that ``recall`` of the held-out proposals with a
     base span pass, but never so low that less than about ``least`` of those alike have one.
 
-    Without proposals of both sorts there is nothing to learn, and the result is None.
+    Every proposal counts, a fifth of them as held out. Those that look the same are
+    one row with their number as its weight, so the trees pass over the kinds of
+    proposals, not over the corpus. Without proposals of both sorts there is nothing to
+    learn, and the result is None.
     """
-    rows = (
+    alike = saved(
         spans.where(F.size("proposed") > 0)
         .select("key", "base", F.explode("proposed").alias("p"))
-        .select("key", "p.*", _meets(F.col("base"), F.col("p")).cast("double").alias("label"))
-        .withColumn("turn", F.xxhash64("key", "start", "end", "kind"))
-        .orderBy("turn").limit(sample)
-    )
-    rows = saved(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows))
-    training, held_out = rows.where("pmod(turn, 5) > 0"), rows.where("pmod(turn, 5) = 0")
-    if training.select("label").distinct().count() < 2:
+        .select("p.*", _meets(F.col("base"), F.col("p")).cast("double").alias("label"),
+                (F.pmod(F.xxhash64("key", "p.start", "p.end", "p.kind"), F.lit(5)) == 0).alias("held_out"))
+        .groupBy(*FEATURES, "label", "held_out").agg(F.count("*").alias("n")))
+    training, held_out = alike.where("not held_out"), alike.where("held_out")
+    counted = training.agg(F.count("*"), F.count_distinct("label")).first()
+    if counted[1] < 2:
         return None
-    fitted = GBTClassifier(maxIter=8, maxDepth=3, seed=5, maxBins=32).fit(training.select("features", "label"))
-    trees = [(float(w), t._call_java("rootNode")) for w, t in zip(fitted.treeWeights, fitted.trees)]
-    model = SpanModel(trees, 0.0)
+    # Splits are looked for in a random part of more than maxBins ** 2 rows, and so here in all.
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=5, maxBins=max(32, math.isqrt(counted[0]) + 1), weightCol="n")
+    fitted = trees.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training))
+    model = SpanModel([(float(w), t._call_java("rootNode")) for w, t in zip(fitted.treeWeights, fitted.trees)], 0.0)
     row = F.struct(*[F.col(f) for f in FEATURES])
-    limit = held_out.where("label = 1").select(model.margin(row).alias("m")).agg(F.percentile("m", F.lit(1 - recall))).first()[0]
+    limit = held_out.where("label = 1").select(model.margin(row).alias("m"), "n").agg(
+        F.percentile("m", F.lit(1 - recall), F.col("n"))).first()[0]
     # The first tree's leaves hold twice the share of label 1, less one.
     floor = 2 * least - 1
-    return SpanModel(trees, floor if limit is None else max(floor, limit - 1e-9))
+    return SpanModel(model.trees, floor if limit is None else max(floor, limit - 1e-9))
 
 
 def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

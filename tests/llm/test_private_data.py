@@ -61,3 +61,18 @@ def test_numbers_side_by_side_are_proposed_one_by_one(spark):
     text = "call 1-555-010-7777 1-555-010-8888 now"
     found = spark.createDataFrame([(text,)], "text string").select(private.proposals(F.col("text")).alias("p")).first().p
     assert [text[p.start: p.end] for p in found] == ["1-555-010-7777", "1-555-010-8888"]
+
+
+def test_every_proposal_is_learned_from(spark):
+    # Made-up proposals of two forms. The one with base spans comes only after some 26,000 others in the order of their hashes.
+    place = [F.lit(0).alias("start"), F.lit(3).alias("kind"), F.lit(9).alias("end")]
+    known = F.xxhash64("id", *place) > F.lit(0)
+    features = [F.when(known, 10.0).otherwise(8.0).alias(f) if f == "digits" else F.lit(0.0).alias(f) for f in private.FEATURES]
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    spans = spark.range(52_000).select(
+        F.col("id").alias("key"), F.when(known, F.array(F.struct(*place))).otherwise(none).alias("base"),
+        F.array(F.struct(*place, *features)).alias("proposed"))
+    model = private.learn(spans)
+    assert model is not None
+    judged = spans.select(F.col("proposed")[0].alias("p")).select("p.digits", model.accepts(F.col("p")).alias("yes")).distinct()
+    assert sorted(map(tuple, judged.collect())) == [(8.0, False), (10.0, True)]
