@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from arenalake import sinks
+from arenalake import contracts, sinks
+from arenalake.operators import flow
+from arenalake.streaming import merges
 
 
 def _counted(spark, rows):
@@ -23,3 +25,23 @@ def test_replacing_rows_works_the_fresh_ones_out_once(spark, scratch):
     sinks.replace_matching(spark, f"{scratch}/out", rows.schema, fresh, [(rows, ["key"])], partition_columns=["day"])
     assert seen.value == 10
     assert spark.read.parquet(f"{scratch}/out").count() == 10
+
+
+def test_a_message_merge_reads_the_log_once_for_each_key(spark, scratch):
+    def table(name, rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in contracts.TABLES[name].fieldNames()) for r in rows], contracts.TABLES[name])
+
+    # Made-up log lines of two runs, one line without a message.
+    log = table("log_meta", [{"etl_id": f"r{i % 2}", "msg_id": f"m{i}" if i else None, "log_message": "ok"} for i in range(10)])
+    buffer = table("buffer_meta", [{"msg_id": f"m{i}", "offset": i} for i in range(5)])
+    runs = table("etl_meta", [{"etl_id": "r0", "service": "s"}])
+    lines, seen = _counted(spark, log)
+    merges.upsert_message_flow(spark, f"{scratch}/out", lines, buffer, runs, new_log=log, new_buffer=buffer, new_runs=runs)
+    assert seen.value == 20
+    got = spark.read.schema(merges.MESSAGE_FLOW_SCHEMA).parquet(f"{scratch}/out").select(*flow.MESSAGE_FLOW_COLUMNS)
+    assert sorted(map(str, got.collect())) == sorted(map(str, flow.message_flow(log, buffer, runs).collect()))
+    # A run that lands late fills the rows of its messages; nothing else changes.
+    late = table("etl_meta", [{"etl_id": "r1", "service": "t"}])
+    merges.upsert_message_flow(spark, f"{scratch}/out", log, buffer, runs.union(late), new_runs=late, new_log=log.limit(0))
+    got = spark.read.schema(merges.MESSAGE_FLOW_SCHEMA).parquet(f"{scratch}/out").select(*flow.MESSAGE_FLOW_COLUMNS)
+    assert sorted(map(str, got.collect())) == sorted(map(str, flow.message_flow(log, buffer, runs.union(late)).collect()))
