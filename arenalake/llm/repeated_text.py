@@ -9,7 +9,8 @@ hash with the bytes around them, where every window over the anchor is compared
 with those of all other documents. Anchors met very often would make such a
 gathering too large: their windows are dealt out by their own hashes instead, and
 each chunk of texts tells a window once, with the smallest key that has it.
-Windows are compared by 64-bit hashes.
+Windows are compared by 64-bit hashes. All steps are one job, so that Spark deals the
+texts out once for all of them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.llm.frames import saved
 from arenalake.llm.words import mixed, powers, text_bytes
 
 ANCHOR = 20
@@ -69,6 +69,11 @@ def _packed(chunk: int, part: np.ndarray, columns: dict[str, np.ndarray], names:
     return pa.table(table | {c: pa.array([columns[c][r].tobytes() for r in runs], pa.binary()) for c in names})
 
 
+def _known(table: pa.Table, column: str) -> np.ndarray:
+    """The codes of anchors, each sent as its lower half beside the part that is its upper half."""
+    return np.concatenate([np.frombuffer(c, np.uint32) | np.uint64(p << 32) for p, c in zip(table["part"].to_pylist(), table[column].to_pylist())])
+
+
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -100,20 +105,24 @@ def remove_repeats(
     rows = rows.withColumn("chunk", F.pmod("own", F.lit(chunks)))
     around = length - ANCHOR
 
+    def coded(hashes: np.ndarray) -> np.ndarray:
+        # The part and 32 more bits: anchors that look alike are only compared in vain.
+        return hashes % np.uint64(parts) << np.uint64(32) | hashes // np.uint64(parts) & np.uint64(2**32 - 1)
+
     def find(chunk: pa.Table) -> pa.Table:
         data, offsets = text_bytes(chunk["text"].combine_chunks())
         hashes = _anchors(data, offsets, length)[1]
-        found, times = np.unique(hashes, return_counts=True)
-        part = (found % np.uint64(parts)).astype(np.int64)
-        return _packed(chunk["chunk"][0].as_py(), part, {"hashes": found, "often": times.astype(np.int32)}, ["hashes", "often"])
+        found, times = np.unique(coded(hashes), return_counts=True)
+        part = (found >> np.uint64(32)).astype(np.int64)
+        return _packed(chunk["chunk"][0].as_py(), part, {"hashes": found.astype(np.uint32), "often": times.astype(np.int32)}, ["hashes", "often"])
 
     def repeated(part: pa.Table) -> pa.Table:
-        each = [np.frombuffer(h, np.uint64) for h in part["hashes"].to_pylist()]
+        each = [np.frombuffer(h, np.uint32) for h in part["hashes"].to_pylist()]
         place = np.unique(np.concatenate(each), return_inverse=True)[1]
         times = np.bincount(place, weights=_joined(part["often"], np.int32))[place]
         edges = np.cumsum([0, *map(len, each)])
         rare, common = (times > 1) & (times <= COMMON), times > COMMON
-        return pa.table({"chunk": part["chunk"]} | {
+        return pa.table({"chunk": part["chunk"], "part": part["part"]} | {
             name: pa.array([hashes[chosen[a:b]].tobytes() for a, b, hashes in zip(edges, edges[1:], each)], pa.binary())
             for name, chosen in (("hashes", rare), ("common", common))})
 
@@ -123,7 +132,8 @@ def remove_repeats(
             return _packed(0, np.empty(0, np.int64), {}, [*names, *told])
         data, offsets = text_bytes(texts["text"].combine_chunks())
         places, hashes, begins, anchors = _anchors(data, offsets, length)
-        chosen = np.isin(hashes, _joined(known["hashes"], np.uint64))
+        hashes, anchors = coded(hashes), coded(anchors)
+        chosen = np.isin(hashes, _known(known, "hashes"))
         places, hashes = places[chosen], hashes[chosen]
         row = np.searchsorted(offsets, places, "right") - 1
         before = np.minimum(places - offsets[row], around)
@@ -131,10 +141,12 @@ def remove_repeats(
         padded = np.concatenate([np.zeros(around, np.uint8), data, np.zeros(length, np.uint8)])
         bytes_around = np.lib.stride_tricks.sliding_window_view(padded, around + length)[places]
         keys, number = _keys(texts), texts["chunk"][0].as_py()
-        near = _packed(number, (hashes % np.uint64(parts)).astype(np.int64), {
+        near = _packed(number, (hashes >> np.uint64(32)).astype(np.int64), {
             "around": bytes_around, "room": np.stack([before, after], axis=1).astype(np.uint8), "own": texts["own"].to_numpy()[row],
             "key": keys[row], "place": places - offsets[row]}, names)
-        begins = begins[np.isin(anchors, _joined(known["common"], np.uint64))]
+        pressed = pa.array([pa.compress(a, "zstd", asbytes=True) for a in near["around"].to_pylist()], pa.binary())
+        near = near.set_column(near.column_names.index("around"), "around", pressed)
+        begins = begins[np.isin(anchors, _known(known, "common"))]
         windows, keys = _hashes(data, length)[begins], keys[np.searchsorted(offsets, begins, "right") - 1]
         order = np.lexsort((keys, windows))
         windows, keys = windows[order], keys[order]
@@ -162,7 +174,9 @@ def remove_repeats(
     def compare(part: pa.Table) -> pa.Table:
         if part["part"][0].as_py() >= parts:
             return first_keys(part)
-        near = _joined(part["around"], np.uint8).reshape(-1, around + length)
+        near = np.frombuffer(b"".join(
+            pa.decompress(a, len(r) // 2 * (around + length), "zstd", asbytes=True)
+            for a, r in zip(part["around"].to_pylist(), part["room"].to_pylist())), np.uint8).reshape(-1, around + length)
         before, after = _joined(part["room"], np.uint8).reshape(-1, 2).T
         own, keys, place = (_joined(part[c], np.int64) for c in ("own", "key", "place"))
         sums = np.zeros((len(near), around + length + 1), np.uint64)
@@ -218,10 +232,10 @@ def remove_repeats(
         return pa.table({"key": texts["key"], "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(spans, span),
                          "kept": pa.array(kept, pa.binary())})
 
-    again = saved(
-        rows.select("text", "chunk").groupBy("chunk").applyInArrow(find, "chunk long, part long, hashes binary, often binary")
-        .groupBy("part").applyInArrow(repeated, "chunk long, hashes binary, common binary"))
-    repeats = saved(
+    again = (
+        rows.groupBy("chunk").applyInArrow(find, "chunk long, part long, hashes binary, often binary")
+        .groupBy("part").applyInArrow(repeated, "chunk long, part long, hashes binary, common binary"))
+    repeats = (
         rows.groupBy("chunk").cogroup(again.groupBy("chunk"))
         .applyInArrow(surround, "chunk long, part long, around binary, room binary, own binary, key binary, place binary, "
                              "windows binary, least binary, several binary")

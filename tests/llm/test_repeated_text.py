@@ -60,3 +60,10 @@ def test_a_common_passage_costs_one_entry_for_each_chunk(spark, monkeypatch):
     assert len(got[0].spans) == 0 and all(len(got[i].spans) == 1 and len(got[i].kept) < 60 for i in range(1, 3000))
     # Texts of 1.3 MB in 2 chunks; the passage is told once by each of them.
     assert 0 < sizes.value < 3_000_000
+
+
+def test_the_texts_are_dealt_out_once(spark):
+    docs = spark.createDataFrame([(i, f"{'a passage of many words ' * 5}{i}") for i in range(20)], "doc_id long, text string")
+    cut = repeated_text.remove_repeats(docs)
+    assert len(cut.collect()) == 20
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
