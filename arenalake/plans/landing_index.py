@@ -1,7 +1,7 @@
 """Stages newly landed rows without reading the landed history again.
 
 Beside each staged table lies an index of its landings: for every payload, how often it
-landed on which date, with the keys that the output tables are looked up by. Landed rows come
+landed on which date, with hashes of the keys that the output tables are looked up by. Landed rows come
 in *sources*, a source being whatever is always staged as a whole: a landing day, or
 one batch of a stream. Staging a source again replaces what the index knows of it, so
 a repeated run changes nothing.
@@ -28,10 +28,15 @@ from arenalake.sources import read_optional
 
 PARTS = contracts.PARTITION_COLUMNS
 KEYS = ["game_token", "msg_id", "etl_id"]
+# The keys by which the outputs look for rows of each table.
+SOUGHT = {
+    "lib_server_game": ["game_token"], "lib_server_lobby": ["game_token"], "log_meta": ["msg_id", "etl_id"],
+    "buffer_meta": ["msg_id"], "etl_meta": ["etl_id"],
+}
 PAYLOAD = ["payload_a", "payload_b"]
 INDEX = T.StructType([
     *[T.StructField(c, T.LongType()) for c in PAYLOAD], T.StructField("copies", T.LongType()),
-    *[T.StructField(c, T.StringType()) for c in KEYS], T.StructField("landed", T.DateType()),
+    *[T.StructField(c, T.LongType()) for c in KEYS], T.StructField("landed", T.DateType()),
     T.StructField("source", T.StringType()),
 ])
 
@@ -42,6 +47,12 @@ def payload_digest(columns: list[str]) -> list[Column]:
     return [F.xxhash64(*told).alias(PAYLOAD[0]), F.xxhash64(F.lit(1), *told).alias(PAYLOAD[1])]
 
 
+def key_hash(rows: DataFrame, column: str) -> Column:
+    """The hash of a key, which the index has in the key's place; null for none. Where two keys share
+    one, both are worked out again, with the same results."""
+    return F.col(column) if rows.schema[column].dataType == T.LongType() else F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
 def on_dates(dates: list[dt.date | None]) -> Column:
     """Whether a row lies in the partitions of these dates (None: the one without a date)."""
     known = [d for d in dates if d is not None]
@@ -99,10 +110,11 @@ def restage(
     """
     columns, path = contracts.STAGED_ORDER[table], f"{staged_path.rstrip('/')}__landings"
     date = landing_date(contracts.PATH_COLUMN)
-    fresh = sinks.saved(
-        landed.withColumns({"landed": date, "source": F.coalesce(date.cast("string") if source is None else source, F.lit("undated"))})
-        .groupBy(*columns, "landed", "source").agg(F.count("*").alias("copies")).select("*", *payload_digest(columns)))
-    entries = fresh.select(*[F.col(f.name) if f.name in fresh.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in INDEX])
+    fresh = landed.withColumns({
+        "landed": date, "source": F.coalesce(date.cast("string") if source is None else source, F.lit("undated"))})
+    keys = [(key_hash(fresh, k) if k in SOUGHT[table] else F.lit(None).cast("long")).alias(k) for k in KEYS]
+    entries = sinks.saved(fresh.select(*payload_digest(columns), *keys, "landed", "source").groupBy(
+        *PAYLOAD, *KEYS, "landed", "source").agg(F.count("*").alias("copies")).select(*INDEX.fieldNames()))
     index = read_optional(spark, path, INDEX)
     mine = F.col("source").isin(sources)
     before, others = index.where(mine), index.where(~mine)
@@ -110,7 +122,7 @@ def restage(
 
     near = others
     if lookback_days is not None:
-        ends = fresh.agg(F.min("landed"), F.max("landed")).first()
+        ends = entries.agg(F.min("landed"), F.max("landed")).first()
         margin = dt.timedelta(lookback_days)
         inside = F.lit(False) if ends[0] is None else F.col("landed").between(F.lit(ends[0] - margin), F.lit(ends[1] + margin))
         near = others.where(inside | F.col("landed").isNull())
@@ -123,12 +135,20 @@ def restage(
     moved = sinks.saved(placed(before, "old").join(placed(entries, "new"), PAYLOAD, "full").where(~F.col("old").eqNullSafe(F.col("new"))))
     dates = distinct_dates(*[moved.where(F.col(s).isNotNull()).select(f"{s}.date") for s in ("old", "new")])
     if dates:
+        # Every payload's values and its new count meet on its new date. Rows are dealt out by date
+        # for that, so they can be written from where they meet. Values that find no count stay out.
+        values, unknown = F.struct(*columns).alias("values"), F.lit(None).cast("long").alias("n")
+        arrived = fresh.select(F.col("landed").alias("date"), *payload_digest(columns), values, unknown)
         held = read_optional(spark, staged_path, contracts.staged_schema(table), fmt).where(on_dates(dates)).select("*", *payload_digest(columns))
-        values = fresh.select(*columns, *PAYLOAD).union(
-            held.join(moved, PAYLOAD, "left_semi").select(*columns, *PAYLOAD)).dropDuplicates(PAYLOAD)
-        names = contracts.staged_schema(table).fieldNames()
-        arrived = values.join(moved.where("new is not null"), PAYLOAD).select(
-            *columns, F.col("new.n").alias("distinct_count"), *_parts_of(F.col("new.date")))
-        rows = held.join(moved, PAYLOAD, "left_anti").select(*names).union(arrived.select(*names))
-        sinks.replace_partitions(rows, staged_path, partitions(dates), fmt, sort_within=LOOKUP_KEY[table])
-    return Restaged(path, others.union(entries), entries, sinks.saved(touched.select(*KEYS).distinct()), sources)
+        stays = F.col("moves").isNull()
+        held = held.join(moved.withColumn("moves", F.lit(True)), PAYLOAD, "left").where(stays | F.col("new").isNotNull()).select(
+            F.when(stays, F.make_date(*PARTS)).otherwise(F.col("new.date")).alias("date"), *PAYLOAD, values,
+            F.when(stays, F.col("distinct_count")).alias("n"))
+        counts = moved.where("new is not null").select(
+            "new.date", *PAYLOAD, F.lit(None).cast(arrived.schema["values"].dataType).alias("values"), "new.n")
+        rows = arrived.union(held).union(counts).repartitionByRange("date", *PAYLOAD).groupBy("date", *PAYLOAD).agg(
+            F.first("values", ignorenulls=True).alias("values"), F.max("n").alias("n")).where("values is not null and n is not null")
+        sinks.replace_partitions(
+            rows.select("values.*", F.col("n").alias("distinct_count"), *_parts_of(F.col("date"))), staged_path, partitions(dates), fmt,
+            sort_within=[*PARTS, *LOOKUP_KEY[table]], gathered=True)
+    return Restaged(path, others.union(entries), entries, touched.select(*KEYS), sources)

@@ -16,7 +16,7 @@ from arenalake.functions import landing_date
 from arenalake.operators import flow, metrics
 from arenalake.operators.joins import left_join_keyed
 from arenalake.plans.jobs import Lake, read_staged
-from arenalake.plans.landing_index import PARTS, Restaged, distinct_dates, on_dates, partitions, restage
+from arenalake.plans.landing_index import PARTS, Restaged, distinct_dates, key_hash, on_dates, partitions, restage
 from arenalake.sources import day_range, read_day_folders, read_optional
 from arenalake.streaming.merges import GAME_METRICS_SCHEMA, MESSAGE_FLOW_SCHEMA
 
@@ -29,8 +29,8 @@ def rows_of(spark: SparkSession, lake: Lake, table: str, index: DataFrame, pick:
 
 def having(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """Leaves the rows whose ``column`` is one of the keys."""
-    wanted = keys.select(column).where(F.col(column).isNotNull()).distinct()
-    return lambda rows: rows.join(wanted, column, "left_semi")
+    wanted = keys.select(key_hash(keys, column).alias("wanted")).where("wanted is not null").distinct()
+    return lambda rows: rows.join(wanted, key_hash(rows, column) == F.col("wanted"), "left_semi")
 
 
 def apply_changes(spark: SparkSession, name: str, path: str, schema: T.StructType, old: DataFrame, fresh: DataFrame, fmt: str) -> DataFrame:
@@ -70,17 +70,18 @@ def _game_changes(spark: SparkSession, lake: Lake, done: dict[str, Restaged]) ->
 def _message_changes(spark: SparkSession, lake: Lake, done: dict[str, Restaged]) -> DataFrame:
     log, buffer, runs = (done[t] for t in ("log_meta", "buffer_meta", "etl_meta"))
 
-    def marked(keys: DataFrame, column: str, mark: str) -> DataFrame:
-        return sinks.saved(keys.select(column).where(F.col(column).isNotNull()).distinct().withColumn(mark, F.lit(True)))
+    def marked(keys: DataFrame, column: str, name: str, mark: str) -> DataFrame:
+        return sinks.saved(keys.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct().withColumn(mark, F.lit(True)))
 
-    messages = marked(log.keys("msg_id").union(buffer.keys("msg_id")), "msg_id", "by_message")
-    loads = marked(runs.keys("etl_id"), "etl_id", "by_run")
+    messages = marked(log.keys("msg_id").union(buffer.keys("msg_id")), "msg_id", "message", "by_message")
+    loads = marked(runs.keys("etl_id"), "etl_id", "run", "by_run")
     # Log rows without a message are known by their run alone.
-    services = marked(log.touched.where("msg_id is null"), "etl_id", "by_service")
+    services = marked(log.touched.where("msg_id is null"), "etl_id", "run", "by_service")
 
     def touched(rows: DataFrame) -> DataFrame:
         names = rows.columns
-        for keys, column in ((messages, "msg_id"), (loads, "etl_id"), (services, "etl_id")):
+        rows = rows.withColumns({"message": key_hash(rows, "msg_id"), "run": key_hash(rows, "etl_id")})
+        for keys, column in ((messages, "message"), (loads, "run"), (services, "run")):
             rows = left_join_keyed(rows, keys, [column])
         return rows.where("by_message or by_run or (by_service and msg_id is null)").select(*names)
 

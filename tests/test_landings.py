@@ -143,3 +143,15 @@ def test_a_stream_reads_its_new_files_only_and_keeps_undated_rows(spark, scratch
     got = spark.read.schema(contracts.staged_schema("log_meta")).parquet(f"{scratch}/stage").collect()
     assert sorted((r.msg_id, r.distinct_count, r.day) for r in got if r.msg_id == "m") == [("m", 2, 4)]
     assert [(r.msg_id, r.distinct_count, r.day) for r in got if r.msg_id == "x"] == [("x", 1, None)]
+
+
+def test_staging_writes_whole_rows_only_where_they_stay(spark, scratch, monkeypatch):
+    saved, held = sinks.saved, []
+    monkeypatch.setattr(sinks, "saved", lambda df: held.append(df.columns) or saved(df))
+    schema = contracts.landed_schema("log_meta")
+    rows = [{"msg_id": m, "log_message": "text", "source_file": f"/log_meta/2024/01/0{day}/a"} for m, day in (("m", 5), ("m", 4), ("n", 5))]
+    landed = spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
+    landing_index.restage(spark, f"{scratch}/stage", "log_meta", landed, ["2024-01-04", "2024-01-05"]).remember()
+    assert held and not any("log_message" in columns for columns in held)
+    staged = spark.read.schema(contracts.staged_schema("log_meta")).parquet(f"{scratch}/stage").collect()
+    assert sorted((r.msg_id, r.log_message, r.distinct_count, r.day) for r in staged) == [("m", "text", 2, 4), ("n", "text", 1, 5)]
