@@ -136,6 +136,11 @@ class Codec:
     def _forget(self) -> None:
         self.known: dict[str, bytes] = {s: array("I", [i]).tobytes() for s, i in self.words.special.items()}
 
+    def release(self) -> None:
+        """Lets go of all that was learned from texts; the vocabulary stays."""
+        self.words.joins.clear()
+        self._forget()
+
     def _pieces(self, text: str) -> list[str]:
         if self.special is None or not self.special.search(text):
             return self.split.findall(text)
@@ -172,7 +177,7 @@ class Codec:
 
 @lru_cache(maxsize=1)
 def codec(spec: str) -> Codec:
-    """One codec for each Python worker, so that later tasks find its words known."""
+    """One codec for each Python worker, so that later tasks find the vocabulary read."""
     return Codec(spec)
 
 
@@ -196,6 +201,8 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", key:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), lists, pa.array([own.decode(x) for x in ids], pa.string())],
                     names=["key", "ids", "decoded"])
+        # The worker lives on, perhaps for other work that needs the memory.
+        own.release()
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from arenalake.sinks import scratch_root
 
@@ -25,6 +26,24 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def light_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> Iterator[None]:
+    """Jobs run meanwhile send Python no more than about ``most_bytes`` at once.
+
+    By default 10,000 texts travel together, and the executor and the worker each
+    hold them all. A limit that the session sets itself stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    own = spark.conf.get(name, None) is None
+    if own:
+        spark.conf.set(name, str(most_bytes))
+    try:
+        yield
+    finally:
+        if own:
+            spark.conf.unset(name)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` is called that."""
     taken = {c.lower() for c in df.columns}
@@ -44,6 +63,7 @@ def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Ite
     for a, b in zip(edges, edges[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
     _memory_trimmer()(0)
 
 

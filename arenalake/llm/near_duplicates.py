@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.llm.frames import free_name, saved, slices
+from arenalake.llm.frames import free_name, light_batches, saved, slices
 from arenalake.llm.words import mixed, word_hashes
 
 SLOTS = 1 << 20  # counters of shingle frequency, whatever the number of shingles
@@ -38,6 +38,7 @@ PAGE = 1 << 8
 PIVOTS = 8  # sets of each list that all others are compared with first, in each round
 ROUNDS = 2
 RUN = 1 << 20  # pairs looked at in one go
+PIECE = 1 << 20  # bytes of text hashed in one go
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -80,9 +81,9 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for whole in batches:
-            for batch in slices(whole, 0):
+            for batch in slices(whole, 0, PIECE):
                 shingles = np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column(0), width)])
-                total += np.bincount(_slot(shingles), minlength=SLOTS)
+                np.add.at(total, _slot(shingles), 1)
         pages = total.reshape(-1, PAGE)
         used = np.flatnonzero(pages.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([pages[i].tobytes() for i in used], pa.binary())], names=["page", "counts"])
@@ -106,7 +107,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent: int,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()  # copies within a task send their prefix once
         for whole in batches:
-            for batch in slices(whole, 0):
+            for batch in slices(whole, 0, PIECE):
                 rows: list[tuple] = []
                 for shingles in shingle_sets(batch.column(0), width):
                     n, own = len(shingles), set_id(shingles)
@@ -223,7 +224,7 @@ def _overlaps(pairs: DataFrame, bodies: DataFrame, width: int, percent: int) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, 2, 1 << 20):
+            for batch in slices(whole, 2, PIECE):
                 overlap, likeness, linked = [], [], []
                 for x, y in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)):
                     common = len(np.intersect1d(x, y, assume_unique=True))
@@ -302,6 +303,11 @@ def near_duplicates(
     and is linked with nothing. Repeated rows repeat their result, null keys are
     never the smallest, other columns are ignored, an empty table stays empty.
     """
+    with light_batches(docs.sparkSession):
+        return _linked(docs, text, key, width, percent)
+
+
+def _linked(docs: DataFrame, text: str, key: str, width: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[key].dataType.simpleString()
@@ -309,7 +315,7 @@ def near_duplicates(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, 0):
+            for batch in slices(whole, 0, PIECE):
                 sets = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column(0), width)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1), pa.array([n for n, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.int64())],
@@ -366,7 +372,7 @@ def _bodies(rows: DataFrame, involved: DataFrame, width: int) -> DataFrame:
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for whole in batches:
-            for batch in slices(whole, 0):
+            for batch in slices(whole, 0, PIECE):
                 own = [set_id(s) if len(s) else None for s in shingle_sets(batch.column(0), width)]
                 fresh = []
                 for i, o in enumerate(own):
@@ -411,12 +417,14 @@ def first_of_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     # Only the text goes to Python; Spark keeps the other columns.
     @F.arrow_udf("long")
     def name(texts: pa.Array) -> pa.Array:
-        parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), 0)
+        parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]), 0, PIECE)
         return pa.array([set_id(s) if len(s) else None for part in parts for s in shingle_sets(part.column(0), width)], pa.int64())
 
-    named = docs.withColumn(own, name(F.col(text).cast("string")))
+    # Spark would work out a deterministic function once more for each filter on its result.
+    named = docs.withColumn(own, name.asNondeterministic()(F.col(text).cast("string")))
     groups = near_duplicates(docs, text, key, width, percent).where("set is not null")
     first = saved(groups.groupBy("component").agg(F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "set")).alias("first"))
                   .select("first.set", "first.key"))
     kept = named.join(first, (named[own] == first["set"]) & named[key].eqNullSafe(first["key"]), "left_semi").dropDuplicates([own, key])
-    return kept.drop(own).unionByName(named.where(F.col(own).isNull()).drop(own))
+    wordless = ~F.coalesce(F.col(text).cast("string"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return kept.drop(own).unionByName(docs.where(wordless))

@@ -1,7 +1,11 @@
 import random
 import re
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from arenalake.llm import near_duplicates as near
+from arenalake.llm.frames import light_batches
 
 
 def _set(text, width=5):
@@ -71,3 +75,23 @@ def test_components_of_long_chains(spark):
     rng.shuffle(edges)
     got = {r.node: r.component for r in near.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {n: min(names[:200]) if i < 200 else min(names[200:]) for i, n in enumerate(names)}
+
+
+def test_rows_to_keep_are_found_with_one_pass_over_the_texts(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, " \n"), (4, None), (5, "d")], "doc_id long, text string")
+    kept = near.first_of_groups(docs)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
+
+
+def test_long_texts_travel_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    docs = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    with light_batches(spark):
+        assert max(r.n for r in docs.mapInArrow(sizes, "n long").collect()) < 6_000_000
+    assert spark.conf.get(name, None) == before
