@@ -40,24 +40,25 @@ def _hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The places of all anchors in the texts' bytes and the hashes of the strings
-    there; where each window within a text begins, and its anchor's hash."""
+    there; where each window within a text begins, and its anchor's place."""
     n = len(data) - ANCHOR + 1
     if len(data) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = _hashes(data, ANCHOR)
-    # The first smallest hash of each window, from windows half as wide.
-    least, width, wanted = np.arange(n), 1, length - ANCHOR + 1
+    # The first smallest hash of each window, from windows half as wide. The upper half
+    # of a hash stands before its place, so the smallest number tells the place too.
+    least, width, wanted = hashes >> np.uint64(32) << np.uint64(32) | np.arange(n, dtype=np.uint64), 1, length - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
-        a, b = least[:-step], least[step:]
-        least, width = np.where(hashes[b] < hashes[a], b, a), width + step
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    least = (least & np.uint64(2**32 - 1)).astype(np.int64)
     inside = np.ones(len(least), bool)
     for end in offsets[1:-1]:
         inside[max(0, end - length + 1): end] = False
     marked = np.zeros(n, bool)
     marked[least[inside]] = True
     places, begins = np.flatnonzero(marked), np.flatnonzero(inside)
-    return places, hashes[places], begins, hashes[least[begins]]
+    return places, hashes[places], begins, least[begins]
 
 
 def _packed(chunk: int, part: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pa.Table:
@@ -132,7 +133,10 @@ def remove_repeats(
             return _packed(0, np.empty(0, np.int64), {}, [*names, *told])
         data, offsets = text_bytes(texts["text"].combine_chunks())
         places, hashes, begins, anchors = _anchors(data, offsets, length)
-        hashes, anchors = coded(hashes), coded(anchors)
+        hashes = coded(hashes)
+        often = np.zeros(len(data), bool)
+        often[places[np.isin(hashes, _known(known, "common"))]] = True
+        begins = begins[often[anchors]]
         chosen = np.isin(hashes, _known(known, "hashes"))
         places, hashes = places[chosen], hashes[chosen]
         row = np.searchsorted(offsets, places, "right") - 1
@@ -146,8 +150,8 @@ def remove_repeats(
             "key": keys[row], "place": places - offsets[row]}, names)
         pressed = pa.array([pa.compress(a, "zstd", asbytes=True) for a in near["around"].to_pylist()], pa.binary())
         near = near.set_column(near.column_names.index("around"), "around", pressed)
-        begins = begins[np.isin(anchors, _known(known, "common"))]
-        windows, keys = _hashes(data, length)[begins], keys[np.searchsorted(offsets, begins, "right") - 1]
+        windows = _hashes(data, length)[begins] if len(begins) else np.empty(0, np.uint64)
+        keys = keys[np.searchsorted(offsets, begins, "right") - 1]
         order = np.lexsort((keys, windows))
         windows, keys = windows[order], keys[order]
         first = np.flatnonzero(windows[1:] != windows[:-1]) + 1
@@ -197,40 +201,38 @@ def remove_repeats(
         return found.drop_columns("chunk").append_column("windows", none).append_column("least", none)
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        data, offsets = text_bytes(texts["text"].combine_chunks())
+        own, first, same = np.unique(texts["own"].to_numpy(), return_index=True, return_inverse=True)
+        begins = np.zeros(len(data), bool)  # where a string to remove begins
         owns, places, covered = (_joined(repeats[c], np.int64) for c in ("own", "place", "covered"))
-        bits = [np.flatnonzero(covered >> back & 1) for back in range(around + 1)]
-        starts = np.concatenate([places[at] - back for back, at in enumerate(bits)])
-        owns = owns[np.concatenate(bits)]
-        order = np.lexsort((starts, owns))
-        owns, starts = owns[order], starts[order]
-        common = np.empty(0, np.int64)
-        offsets = np.zeros(len(texts) + 1, np.int64)
+        places = places + offsets[first[np.searchsorted(own, owns)]] if len(owns) else places
+        for back in range(around + 1):
+            begins[places[covered >> back & 1 == 1] - back] = True
+        for row in np.flatnonzero(first[same] != np.arange(len(texts))):  # a repeated row loses what the first one does
+            begins[offsets[row]: offsets[row + 1]] = begins[offsets[first[same[row]]]:][: offsets[row + 1] - offsets[row]]
         windows, least = _joined(repeats["windows"], np.uint64), _joined(repeats["least"], np.int64)
         if len(windows):
-            data, offsets = text_bytes(texts["text"].combine_chunks())
             order, hashes = np.argsort(windows), _hashes(data, length)
             windows, least = windows[order], least[order]
             common = np.flatnonzero(np.isin(hashes, windows))
             row = np.searchsorted(offsets, common, "right") - 1
             earlier = least[np.searchsorted(windows, hashes[common])] < _keys(texts)[row]
-            common = common[earlier & (common + length <= offsets[row + 1])]
-        sizes, spans, kept = [], [], []
-        for body_, own, offset, after in zip(texts["text"].to_pylist(), texts["own"].to_pylist(), offsets, offsets[1:]):
-            data = body_.encode()
-            a, b = np.searchsorted(owns, own), np.searchsorted(owns, own, "right")
-            begins = np.union1d(starts[a:b], common[slice(*np.searchsorted(common, (offset, after)))] - offset)
-            new = np.flatnonzero(np.diff(begins, prepend=-length - 1) > length)
-            runs = [(int(begins[i]), int(begins[j - 1]) + length) for i, j in zip(new, [*new[1:], len(begins)])]
-            left, at = [], 0
-            for start, end in runs:
-                left.append(data[at:start])
-                at = end
-            sizes.append(len(data))
-            spans.append([{"start": s, "end": e} for s, e in runs])
-            kept.append(b"".join([*left, data[at:]]))
-        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.table({"key": texts["key"], "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(spans, span),
-                         "kept": pa.array(kept, pa.binary())})
+            begins[common[earlier & (common + length <= offsets[row + 1])]] = True
+        at = np.flatnonzero(begins)
+        row = np.searchsorted(offsets, at, "right") - 1
+        new = np.append(True, (np.diff(at) > length) | (np.diff(row) > 0))[: len(at)]
+        starts, ends, row = at[new], at[np.append(new[1:], True)[: len(at)]] + length, row[new]
+        change = np.zeros(len(data) + 1, np.int8)
+        change[starts] += 1
+        change[ends] -= 1
+        kept = data[np.cumsum(change[:-1], dtype=np.int8) == 0]
+        sizes = np.diff(offsets)
+        left = sizes - np.bincount(row, weights=ends - starts, minlength=len(sizes)).astype(np.int64)
+        runs = pa.StructArray.from_arrays([pa.array(x - offsets[row], pa.int32()) for x in (starts, ends)], names=["start", "end"])
+        spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(sizes) + 1)), pa.int32()), runs)
+        edges = np.cumsum(np.append(0, left)).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges), pa.py_buffer(kept)])
+        return pa.table({"key": texts["key"], "n_bytes": pa.array(sizes, pa.int64()), "spans": spans, "kept": kept})
 
     again = (
         rows.groupBy("chunk").applyInArrow(find, "chunk long, part long, hashes binary, often binary")

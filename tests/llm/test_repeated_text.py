@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from arenalake.llm import repeated_text
+from arenalake.llm.words import text_bytes
 
 
 def _brute_force(rows, length):
@@ -67,3 +69,16 @@ def test_the_texts_are_dealt_out_once(spark):
     cut = repeated_text.remove_repeats(docs)
     assert len(cut.collect()) == 20
     assert cut._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
+
+
+def test_equal_windows_have_equal_anchors():
+    rng = random.Random(4)
+    shared = "".join(rng.choice("abc ") for _ in range(300)) + "ab" * 60 + "c" * 60
+    texts = pa.array(["x" * 7 + shared, "", "a text between", shared + "y"])
+    data, offsets = text_bytes(texts)
+    places, hashes, begins, anchors = repeated_text._anchors(data, offsets, 50)
+    assert len(places) == len(hashes) and set(anchors) == set(places)
+    found = {}
+    for begin, anchor in zip(begins.tolist(), anchors.tolist()):
+        assert 0 <= anchor - begin <= 30
+        assert found.setdefault(data[begin: begin + 50].tobytes(), anchor - begin) == anchor - begin
